@@ -7,7 +7,7 @@ at the edge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,11 @@ from tablefare.schemas import (
 )
 
 c = F.col
-ZERO = F.lit(0).cast("decimal(10,2)")
+
+
+def zero_money() -> Column:
+    """Exact zero for money columns."""
+    return F.lit(0).cast("decimal(10,2)")
 
 
 def publish(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -44,8 +48,8 @@ def option_totals(options: DataFrame) -> DataFrame:
     """
     amount = c("option_price") * c("option_quantity")
     return options.groupBy("order_id", "lineitem_id").agg(
-        F.sum(F.when(c("option_price") < 0, -amount).otherwise(ZERO)).alias("discount_amount"),
-        F.sum(F.when(c("option_price") > 0, amount).otherwise(ZERO)).alias("addon_amount"),
+        F.sum(F.when(c("option_price") < 0, -amount).otherwise(zero_money())).alias("discount_amount"),
+        F.sum(F.when(c("option_price") > 0, amount).otherwise(zero_money())).alias("addon_amount"),
         F.sum(amount).alias("options_net_amount"),
     )
 
@@ -59,7 +63,7 @@ def join_item_options(items: DataFrame, totals: DataFrame) -> DataFrame:
     joined = items.join(totals, ["order_id", "lineitem_id"], "left")
     return joined.select(
         *items.columns,
-        *[F.coalesce(c(x), ZERO).alias(x) for x in ("discount_amount", "addon_amount", "options_net_amount")],
+        *[F.coalesce(c(x), zero_money()).alias(x) for x in ("discount_amount", "addon_amount", "options_net_amount")],
     )
 
 

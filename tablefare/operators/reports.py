@@ -6,14 +6,18 @@ sales-trends mart or a mart) and returns the rows a page shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefare.config import DEFAULT_PARAMS, Params
 from tablefare.functions.rounding import round_half_up_ratio
 
 c = F.col
-ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+
+
+def zero_money() -> Column:
+    """Exact zero for money columns."""
+    return F.lit(0).cast("decimal(38,2)")
 
 # --- customer segmentation page -----------------------------------------------------------
 
@@ -72,7 +76,7 @@ def churn_kpis(latest: DataFrame) -> DataFrame:
         F.count(F.when(c("churn_risk"), 1)).alias("at_risk"),
         F.count(F.lit(1)).alias("_all"),
         F.coalesce(
-            F.sum(F.when(c("churn_risk"), c("clv_to_date").cast("decimal(38,2)"))), ZERO_MONEY
+            F.sum(F.when(c("churn_risk"), c("clv_to_date").cast("decimal(38,2)"))), zero_money()
         ).alias("_clv"),
     )
     return agg.select(
@@ -214,7 +218,7 @@ def discount_report(discount: DataFrame) -> DataFrame:
 def discount_kpis(discount: DataFrame) -> DataFrame:
     """One row: total discount, discounted and full-price order counts (0 when absent)."""
     return discount.agg(
-        F.coalesce(F.sum(c("discount_amount").cast("decimal(38,2)")), ZERO_MONEY)
+        F.coalesce(F.sum(c("discount_amount").cast("decimal(38,2)")), zero_money())
         .cast("double")
         .alias("total_discount"),
         F.coalesce(F.sum(F.when(c("has_discount"), c("order_count"))), F.lit(0))

@@ -20,7 +20,11 @@ from tablefare.operators.timeseries import as_of_date, customer_metrics, dense_a
 from tablefare.schemas import FACT_CUSTOMER_DAILY
 
 c = F.col
-ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+
+
+def zero_money() -> Column:
+    """Exact zero for money columns."""
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def tier(rank: Column, n: Column, params: Params = DEFAULT_PARAMS) -> Column:
@@ -114,10 +118,10 @@ def customer_snapshot_as_of(
         F.sum("net_revenue").cast("decimal(38,2)").alias("clv_to_date"),
         F.max("order_date").alias("last_order_date"),
         F.count(F.when(in_trailing, 1)).alias("frequency_trailing"),
-        F.coalesce(F.sum(F.when(in_trailing, c("net_revenue"))), ZERO_MONEY)
+        F.coalesce(F.sum(F.when(in_trailing, c("net_revenue"))), zero_money())
         .cast("decimal(38,2)")
         .alias("monetary_trailing"),
-        F.coalesce(F.sum(F.when(in_prior, c("net_revenue"))), ZERO_MONEY)
+        F.coalesce(F.sum(F.when(in_prior, c("net_revenue"))), zero_money())
         .cast("decimal(38,2)")
         .alias("monetary_prior_trailing"),
     )
@@ -172,7 +176,32 @@ def churn_trend(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(c("churn_risk"), 1)).alias("at_risk"),
-        F.coalesce(F.sum(F.when(c("churn_risk"), c("clv_to_date"))), ZERO_MONEY)
+        F.coalesce(F.sum(F.when(c("churn_risk"), c("clv_to_date"))), zero_money())
         .cast("double")
         .alias("clv_at_risk"),
     )
+
+
+def approx_clv_tiers(
+    latest: DataFrame, params: Params = DEFAULT_PARAMS, accuracy: int = 10_000
+) -> DataFrame:
+    """CLV tiers from approximate percentile cut points, for populations too large to rank.
+
+    The cut points are two approximate quantiles of CLV (one aggregation with
+    a mergeable sketch); every user is then tiered by comparing with them, so
+    a larger CLV never gets a lower tier. With the default accuracy the rank
+    error is about 1/10,000 of the population.
+    """
+    hi_num, hi_den = params.high_cut
+    lo_num, lo_den = params.low_cut
+    clv = c("clv_to_date").cast("decimal(38,2)")
+    cuts = latest.agg(
+        F.percentile_approx(clv, [1 - hi_num / hi_den, 1 - lo_num / lo_den], accuracy).alias("q")
+    )
+    high_from = cuts.select(c("q")[0]).scalar()
+    medium_from = cuts.select(c("q")[1]).scalar()
+    return latest.select(
+        "user_id",
+        F.when(clv >= high_from, "High").when(clv >= medium_from, "Medium").otherwise("Low")
+        .alias("clv_tier"),
+    )

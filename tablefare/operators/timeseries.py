@@ -19,7 +19,11 @@ from tablefare.config import DEFAULT_PARAMS, Params
 from tablefare.functions.rounding import round_half_up_ratio
 
 c = F.col
-ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+
+
+def zero_money() -> Column:
+    """Exact zero for money columns."""
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def as_of_date(fact_order: DataFrame) -> Column:
@@ -58,7 +62,7 @@ def fill_activity_gaps(spine: DataFrame, activity: DataFrame) -> DataFrame:
     return spine.join(act, ["user_id", "snapshot_date"], "left").select(
         "user_id",
         "snapshot_date",
-        F.coalesce("daily_net_revenue", ZERO_MONEY).alias("daily_net_revenue"),
+        F.coalesce("daily_net_revenue", zero_money()).alias("daily_net_revenue"),
         F.coalesce("daily_order_count", F.lit(0).cast("bigint")).alias("daily_order_count"),
     )
 
@@ -98,7 +102,7 @@ def dense_activity(fact_order: DataFrame, as_of: Column | None = None) -> DataFr
     return exploded.select(
         "user_id",
         "snapshot_date",
-        F.when(first, c("daily_net_revenue")).otherwise(ZERO_MONEY).cast("decimal(38,2)")
+        F.when(first, c("daily_net_revenue")).otherwise(zero_money()).cast("decimal(38,2)")
         .alias("daily_net_revenue"),
         F.when(first, c("daily_order_count")).otherwise(F.lit(0)).cast("bigint")
         .alias("daily_order_count"),
@@ -132,9 +136,9 @@ def customer_metrics(dense: DataFrame, params: Params = DEFAULT_PARAMS) -> DataF
     step2 = step1.select(
         "*",
         (c("orders_to_date") - lag("orders_to_date", n + 1, zero_n)).alias("frequency_trailing"),
-        (c("clv_to_date") - lag("clv_to_date", n + 1, ZERO_MONEY)).cast("decimal(38,2)")
+        (c("clv_to_date") - lag("clv_to_date", n + 1, zero_money())).cast("decimal(38,2)")
         .alias("monetary_trailing"),
-        (lag("clv_to_date", n + 1, ZERO_MONEY) - lag("clv_to_date", 2 * n + 1, ZERO_MONEY))
+        (lag("clv_to_date", n + 1, zero_money()) - lag("clv_to_date", 2 * n + 1, zero_money()))
         .cast("decimal(38,2)")
         .alias("monetary_prior_trailing"),
     )

@@ -63,3 +63,14 @@ def write_csv(df: DataFrame, path: str, partition_col: str | None = None) -> Non
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.csv(path)
+
+
+def read_api_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Landed API responses ``{root}/api_responses.parquet``, columns bound by name and typed."""
+    from tablefare.schemas import API_RESPONSES
+
+    df = spark.read.parquet(f"{root}/api_responses.parquet")
+    missing = [f.name for f in API_RESPONSES.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks column(s): {', '.join(missing)}")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in API_RESPONSES.fields])
