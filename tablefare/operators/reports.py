@@ -100,16 +100,13 @@ def recency_histogram(latest: DataFrame, params: Params = DEFAULT_PARAMS) -> Dat
     bins = params.histogram_bins
     width = F.call_function("div", hi - lo + F.lit(bins), F.lit(bins))
     index = F.call_function("div", c("days_since_last_order") - lo, width)
-    start = (lo + index * width).cast("int")
-    return (
-        latest.groupBy(start.alias("bin_start"), "churn_risk")
-        .agg(F.count(F.lit(1)).alias("customers"))
-        .select(
-            "bin_start",
-            (c("bin_start") + width - 1).cast("int").alias("bin_end"),
-            "churn_risk",
-            "customers",
-        )
+    binned = latest.select(
+        (lo + index * width).cast("int").alias("bin_start"),
+        (lo + index * width + width - 1).cast("int").alias("bin_end"),
+        "churn_risk",
+    )
+    return binned.groupBy("bin_start", "bin_end", "churn_risk").agg(
+        F.count(F.lit(1)).alias("customers")
     )
 
 
