@@ -69,19 +69,32 @@ def strict_int(c: str | Column) -> Column:
 def parse_utc_timestamp(c: str | Column) -> Column:
     """Parses ISO-8601 text into the UTC instant it names; NULL when malformed or impossible.
 
-    Text without an offset is UTC. The text is rewritten with an explicit offset
-    before parsing, so the result never depends on the session time zone.
+    Text without an offset is UTC; an offset converts to UTC. Once the shape is
+    validated, fields sit at fixed positions and are assembled with
+    ``try_make_timestamp`` in the text's own offset, so the result never depends
+    on the session time zone and no date-format parser runs per row.
     """
     text = F.trim(_col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
-    fraction = F.rpad(F.substring(part(3), 2, 6), 6, "0")
-    offset = F.when(part(4).isin("", "Z"), F.lit("+00:00")).otherwise(part(4))
-    normalized = F.concat(part(1), F.lit("T"), part(2), F.lit("."), fraction, offset)
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
+    rest = F.substring(text, 20, 64)
+    has_zulu = rest.endswith("Z")
+    has_offset = F.substring(rest, -3, 1) == ":"
+    zone = F.when(has_offset, F.right(rest, F.lit(6))).otherwise(F.lit("+00:00"))
+    zone_len = F.when(has_zulu, 1).when(has_offset, 6).otherwise(0)
+    digits = F.when(rest.startswith("."), rest.substr(F.lit(2), F.length(rest) - 1 - zone_len))
+    seconds = F.concat(
+        F.substring(text, 18, 2), F.lit("."), F.coalesce(F.substring(digits, 1, 6), F.lit("0"))
+    )
+    parsed = F.try_make_timestamp(
+        F.substring(text, 1, 4).cast("int"),
+        F.substring(text, 6, 2).cast("int"),
+        F.substring(text, 9, 2).cast("int"),
+        F.substring(text, 12, 2).cast("int"),
+        F.substring(text, 15, 2).cast("int"),
+        seconds.cast("decimal(16,6)"),
+        zone,
+    )
+    real_second = F.substring(text, 18, 2).cast("int") < 60
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & real_second, parsed)
 
 
 def utc_date(ts: str | Column) -> Column:

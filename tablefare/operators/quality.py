@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefare.functions.cleansing import reject_reason
@@ -42,17 +42,18 @@ def least_row_struct(order_cols: Sequence[str]) -> Column:
 def dedupe_least(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """Keeps one row per key: the least comparing ``order_cols`` ascending, NULLs last.
 
-    Planned as an aggregation (min of a struct), so each map task first keeps
-    its own least row per key: a key repeated in a large share of the input
-    never gathers all its copies in one task.
+    Remaining columns break any tie, so the choice is deterministic. Planned
+    as ``row_number() == 1``, which Spark runs as a group limit on both sides
+    of the shuffle: each map task first keeps its own least row per key, so a
+    key repeated in a large share of the input never gathers all its copies in
+    one task.
     """
     columns = df.columns
     rest = [c for c in order_cols if c not in keys]
     rest += [c for c in columns if c not in keys and c not in rest]
-    picked = df.groupBy(*keys).agg(F.min(least_row_struct(rest)).alias("_least"))
-    return picked.select(
-        *[F.col(c) if c in keys else F.col(f"_least.{c}").alias(c) for c in columns]
-    )
+    ordering = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
+    ranked = df.withColumn("_pick", F.row_number().over(ordering))
+    return ranked.where(F.col("_pick") == 1).select(*columns)
 
 
 def duplicate_report(

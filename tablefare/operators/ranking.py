@@ -64,8 +64,8 @@ def rank_measures(
     """Adds ``{name}_rank`` for each measure, and ``_group_size``, ranking within ``group_cols``.
 
     ``measures`` maps a name to (exact numeric value, higher_is_better). All
-    measures share one range-partitioned pass. Runs one job (the checkpoint)
-    when called. With no group columns the whole table is one group.
+    measures share one range-partitioned pass. Runs two jobs when called: the
+    checkpoint of the input and the checkpoint of the range-partitioned counts. With no group columns the whole table is one group.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,8 +74,11 @@ def rank_measures(
         name: (value.cast(VALUE_TYPE) if higher else (-value).cast(VALUE_TYPE))
         for name, (value, higher) in measures.items()
     }
-    base = df.select(
-        "*", *[v.alias(f"_v_{name}") for name, v in oriented.items()]
+    # The input is read three ways (values to rank, rows to label, group
+    # sizes); materializing it once keeps the upstream plan from running three
+    # times.
+    base = df.select("*", *[v.alias(f"_v_{name}") for name, v in oriented.items()]).checkpoint(
+        eager=True
     )
     long = None
     for name in oriented:
@@ -89,8 +92,8 @@ def rank_measures(
         )
         out = out.join(r, [*group_cols, f"_v_{name}"], "left")
     if group_cols:
-        sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_size"))
+        sizes = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_size"))
         out = out.join(sizes, group_cols, "left")
     else:
-        out = out.withColumn("_group_size", df.select(F.count(F.lit(1))).scalar())
+        out = out.withColumn("_group_size", base.select(F.count(F.lit(1))).scalar())
     return out.drop(*[f"_v_{name}" for name in oriented])

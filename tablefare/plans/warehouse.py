@@ -85,8 +85,13 @@ class Warehouse:
 
     @cached_property
     def latest_snapshot(self) -> DataFrame:
-        """The as-of date's snapshot, computed directly from orders (equals the dense slice)."""
-        return scoring.customer_snapshot_as_of(self.fact_order, None, self.params)
+        """The as-of date's snapshot, computed directly from orders (equals the dense slice).
+
+        Materialized once (one row per customer), because every customer report
+        reads it, some several times (histogram bounds, shares).
+        """
+        snapshot = scoring.customer_snapshot_as_of(self.fact_order, None, self.params)
+        return snapshot.checkpoint(eager=True)
 
     # published (gold contract types) ---------------------------------------------------
     def gold_tables(self) -> dict[str, DataFrame]:
