@@ -30,7 +30,12 @@ def write_layer(
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return int(observation.get.get("rows", 0))
+    try:
+        return int(observation.get.get("rows", 0))
+    except Exception:
+        # Spark reports no metrics when the optimizer proves the input empty
+        # and skips running it; count what was written instead.
+        return df.sparkSession.read.parquet(path).count() if partition_col is None else df.count()
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
