@@ -423,3 +423,208 @@ ORACLES: dict[str, str] = {
     "sales_trends_report": SALES + """ SELECT year, month, CAST(sum(net_revenue) AS DOUBLE) AS net_revenue
         FROM sales WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month""",
 }
+
+BOOKING_PAGES = """
+WITH parsed AS (
+  SELECT * EXCLUDE (body), CASE WHEN json_valid(body) THEN body END AS body
+  FROM api_responses WHERE http_status = 200
+),
+pages AS (
+  SELECT *, coalesce(json_type(body) = 'OBJECT', false) AS body_valid FROM parsed
+),
+orgs AS (
+  SELECT run_ts, min(json_extract_string(body, '$.resource.current_organization')) AS organization
+  FROM pages
+  WHERE endpoint = 'users/me' AND body_valid
+    AND coalesce(json_extract_string(body, '$.resource.current_organization'), '') <> ''
+  GROUP BY run_ts
+),
+types AS (
+  SELECT DISTINCT run_ts, json_extract_string(e, '$.uri') AS event_type
+  FROM (SELECT run_ts, unnest(json_extract(body, '$.collection[*]')) AS e
+        FROM pages WHERE endpoint = 'event_types' AND body_valid)
+  WHERE coalesce(json_extract_string(e, '$.uri'), '') <> ''
+),
+listed AS (SELECT t.run_ts, o.organization, t.event_type FROM types t JOIN orgs o USING (run_ts)),
+calls AS (
+  SELECT p.run_ts,
+    coalesce(json_extract_string(e, '$.uri'), '') AS event_id,
+    coalesce(json_extract_string(e, '$.event_type'), '') AS event_type,
+    coalesce(json_extract_string(e, '$.start_time'), '') AS start_time,
+    coalesce(json_extract_string(e, '$.end_time'), '') AS end_time,
+    coalesce(json_extract_string(e, '$.status'), 'N/A') AS status,
+    coalesce(json_extract_string(e, '$.location.email'), 'N/A') AS invitee_email
+  FROM (SELECT run_ts, event_type, unnest(json_extract(body, '$.collection[*]')) AS e
+        FROM pages WHERE endpoint = 'scheduled_events' AND body_valid) p
+  WHERE EXISTS (SELECT 1 FROM listed l WHERE l.run_ts = p.run_ts AND l.event_type = p.event_type)
+)
+"""
+
+ORACLES.update({
+    "extract_event_types": BOOKING_PAGES + " SELECT run_ts, organization, event_type FROM listed",
+    "flatten_scheduled_events": BOOKING_PAGES + """ SELECT event_id, event_type, start_time,
+        end_time, status, invitee_email FROM calls
+        WHERE run_ts = (SELECT max(run_ts) FROM api_responses)""",
+    "booking_feed_run": BOOKING_PAGES + f""" , per_run AS (
+          SELECT r.run_ts, count(c.run_ts) AS total,
+            count(c.run_ts) FILTER (WHERE c.status = 'completed') AS completed
+          FROM (SELECT DISTINCT run_ts FROM api_responses) r LEFT JOIN calls c USING (run_ts)
+          GROUP BY r.run_ts)
+        SELECT run_ts, total AS total_scheduled_calls, completed AS completed_calls,
+          coalesce({_round_even('completed', 'total', 2, 100)}, 0.0) AS completed_calls_percentage
+        FROM per_run""",
+    "upsert_scheduled_events": BOOKING_PAGES + """ , per_run AS (
+          SELECT event_id, run_ts, min(event_type) AS event_type, min(start_time) AS start_time,
+            min(end_time) AS end_time, min(status) AS status, min(invitee_email) AS invitee_email
+          FROM calls WHERE event_id <> '' GROUP BY event_id, run_ts)
+        SELECT event_id, arg_max(event_type, run_ts) AS event_type,
+          arg_max(start_time, run_ts) AS start_time, arg_max(end_time, run_ts) AS end_time,
+          arg_max(status, run_ts) AS status, arg_max(invitee_email, run_ts) AS invitee_email,
+          min(run_ts) AS first_seen_run, max(run_ts) AS last_seen_run, count(*) AS runs_seen
+        FROM per_run GROUP BY event_id""",
+    "scan_json_pages": """
+        WITH parsed AS (
+          SELECT * EXCLUDE (body), CASE WHEN json_valid(body) THEN body END AS body
+          FROM api_responses WHERE http_status = 200),
+        pages AS (SELECT *, coalesce(json_type(body) = 'OBJECT', false) AS body_valid FROM parsed)
+        SELECT response_id, run_ts, endpoint, body_valid,
+          CASE WHEN endpoint = 'users/me' AND body_valid
+               THEN json_extract_string(body, '$.resource.current_organization') END AS organization,
+          CASE WHEN endpoint IN ('event_types', 'scheduled_events') AND body_valid
+                 AND json_type(body, '$.collection') = 'ARRAY'
+               THEN CAST(json_array_length(body, '$.collection') AS INTEGER) END AS collection_size
+        FROM pages""",
+})
+
+AUDIT = SILVER + """
+, quarantined AS (
+  SELECT 'order_items' AS table_name, _reject_reason FROM items_tagged WHERE _reject_reason <> ''
+  UNION ALL SELECT 'order_item_options', _reject_reason FROM options_tagged WHERE _reject_reason <> ''
+  UNION ALL SELECT 'date_dim', _reject_reason FROM calendar_tagged WHERE _reject_reason <> ''
+)
+"""
+
+DENSE_PARTS = DENSE.replace("daily AS (", "unused AS (")
+
+ORACLES.update({
+    "clean_strings": f"""SELECT {', '.join(f"{_clean(c)} AS {c}" for c in (
+        'app_name', 'restaurant_id', 'creation_time_utc', 'order_id', 'user_id',
+        'printed_card_number', 'is_loyalty', 'currency', 'lineitem_id', 'item_category',
+        'item_name', 'item_price', 'item_quantity'))} FROM order_items""",
+    "clean_booleans": f"""SELECT raw_value, {_bool('raw_value')} AS parsed,
+        coalesce({_bool('raw_value')}, false) AS with_default
+        FROM (SELECT DISTINCT is_loyalty AS raw_value FROM order_items)""",
+    "clean_numbers": f"""
+        SELECT 'item_price' AS column_name, v AS raw_value,
+          CAST({_dec(_clean('v'))} AS DECIMAL(12,2)) AS parsed
+        FROM (SELECT DISTINCT item_price AS v FROM order_items)
+        UNION ALL SELECT 'item_quantity', v, CAST({_int(_clean('v'))} AS DECIMAL(12,2))
+        FROM (SELECT DISTINCT item_quantity AS v FROM order_items)
+        UNION ALL SELECT 'option_price', v, CAST({_dec(_clean('v'))} AS DECIMAL(12,2))
+        FROM (SELECT DISTINCT option_price AS v FROM order_item_options)
+        UNION ALL SELECT 'option_quantity', v, CAST({_int(_clean('v'))} AS DECIMAL(12,2))
+        FROM (SELECT DISTINCT option_quantity AS v FROM order_item_options)""",
+    "clean_temporal": f"""SELECT raw_value, {_ts(_clean('raw_value'))} AS creation_time_utc,
+        CAST({_ts(_clean('raw_value'))} AS DATE) AS order_date
+        FROM (SELECT DISTINCT creation_time_utc AS raw_value FROM order_items)""",
+    "backfill_calendar": SILVER + """ SELECT date_key, day_of_week, month, is_weekend
+        FROM calendar_filled WHERE date_key IS NOT NULL""",
+    "audit_reject_reasons": AUDIT + """ SELECT table_name, message, count(*) AS rows FROM (
+          SELECT table_name, unnest(string_split(_reject_reason, '; ')) AS message FROM quarantined)
+        GROUP BY ALL""",
+    "dedupe_by_key": SILVER + """ , ranked AS (
+          SELECT *, row_number() OVER (PARTITION BY lineitem_id ORDER BY
+            app_name NULLS LAST, restaurant_id NULLS LAST, creation_time_utc NULLS LAST,
+            order_id NULLS LAST, user_id NULLS LAST, printed_card_number NULLS LAST,
+            is_loyalty NULLS LAST, currency NULLS LAST, item_category NULLS LAST,
+            item_name NULLS LAST, item_price NULLS LAST, item_quantity NULLS LAST) AS rn
+          FROM items_valid)
+        SELECT lineitem_id, count(*) AS copies,
+          (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (rn) FROM ranked r2
+             WHERE r2.lineitem_id = r.lineitem_id)) AS versions,
+          max(item_quantity) FILTER (WHERE rn = 1) AS kept_quantity
+        FROM ranked r GROUP BY lineitem_id HAVING count(*) >= 2""",
+    "repeat_customers": BASE + """ , per_user AS (
+          SELECT is_loyalty, user_id, count(*) AS n FROM orders GROUP BY ALL)
+        SELECT is_loyalty, count(*) AS customer_count,
+          count(*) FILTER (WHERE n > 1) AS repeat_customer_count FROM per_user GROUP BY ALL""",
+    "join_item_options": BASE + """ SELECT lineitem_id, order_id,
+        CAST(discount_amount AS DOUBLE) AS discount_amount, CAST(addon_amount AS DOUBLE) AS addon_amount,
+        CAST(net_revenue - item_gross_amount AS DOUBLE) AS options_net_amount FROM lines""",
+    "join_calendar": BASE + """ SELECT l.lineitem_id, l.order_date, c.year, c.month, c.week,
+        c.is_weekend, c.is_holiday FROM lines l LEFT JOIN silver_calendar c ON c.date_key = l.order_date""",
+    "customer_bounds": BASE + """ SELECT user_id, min(order_date) AS first_order_date,
+        (SELECT max(order_date) FROM orders) AS as_of_date FROM orders GROUP BY user_id""",
+    "daily_activity": BASE + """ SELECT user_id, order_date, CAST(sum(net_revenue) AS DOUBLE)
+        AS daily_net_revenue, count(*) AS daily_order_count FROM orders GROUP BY ALL""",
+    "customer_day_spine": DENSE_PARTS + " SELECT user_id, snapshot_date FROM spine",
+    "fill_activity_gaps": DENSE_PARTS + """ SELECT user_id, snapshot_date,
+        CAST(rev AS DOUBLE) AS daily_net_revenue, n AS daily_order_count FROM dense""",
+    "range_join_calendar": DENSE_PARTS + """ SELECT s.user_id, s.snapshot_date FROM spine s
+        WHERE s.snapshot_date IN (SELECT date_key FROM silver_calendar)""",
+    "running_clv": DENSE_PARTS + """ SELECT user_id, snapshot_date, orders_to_date,
+        CAST(clv_to_date AS DOUBLE) AS clv_to_date FROM m2""",
+    "recency_forward_fill": DENSE_PARTS + """ SELECT user_id, snapshot_date, last_order_date,
+        days_since_last_order FROM m2""",
+    "trailing_activity": DENSE_PARTS + """ SELECT user_id, snapshot_date, frequency_trailing,
+        CAST(monetary_trailing AS DOUBLE) AS monetary_trailing FROM m2""",
+    "spend_change": DENSE_PARTS + """ SELECT user_id, snapshot_date,
+        CAST(prior AS DOUBLE) AS monetary_prior_trailing, spend_change_pct FROM m2""",
+    "churn_flag": DENSE_PARTS + """ SELECT user_id, snapshot_date,
+        days_since_last_order > 45 AS churn_risk FROM m2""",
+    "percentile_tiers": DENSE + """ SELECT user_id, snapshot_date, clv_tier, recency_score,
+        frequency_score FROM daily""",
+    "rfm_segment": DENSE + " SELECT user_id, snapshot_date, rfm_segment FROM daily",
+    "segment_trend": DENSE + """ SELECT snapshot_date, rfm_segment, count(*) AS customers,
+        count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY snapshot_date) AS share_pct
+        FROM daily GROUP BY ALL""",
+    "churn_trend": DENSE + """ SELECT snapshot_date, count(*) AS customers,
+        count(*) FILTER (WHERE churn_risk) AS at_risk,
+        CAST(coalesce(sum(CAST(clv_to_date AS DECIMAL(38,2))) FILTER (WHERE churn_risk), 0) AS DOUBLE)
+          AS clv_at_risk FROM daily GROUP BY snapshot_date""",
+    "segmentation_kpis": SNAPSHOT_AS_OF + """ SELECT count(DISTINCT user_id) AS customers,
+        count(*) FILTER (WHERE rfm_segment = 'VIP') AS vip_customers,
+        CAST(avg(CAST(clv_to_date AS DECIMAL(38,2))) AS DOUBLE) AS avg_clv FROM latest""",
+    "clv_tier_counts": SNAPSHOT_AS_OF + """ SELECT clv_tier AS tier, count(*) AS customers,
+        count(*) * 100.0 / (SELECT count(*) FROM latest) AS share_pct FROM latest GROUP BY ALL""",
+    "recency_histogram": SNAPSHOT_AS_OF + """ , b AS (
+          SELECT min(days_since_last_order) AS lo,
+            (max(days_since_last_order) - min(days_since_last_order) + 40) // 40 AS width FROM latest)
+        SELECT CAST(lo + (days_since_last_order - lo) // width * width AS INTEGER) AS bin_start,
+          CAST(lo + (days_since_last_order - lo) // width * width + width - 1 AS INTEGER) AS bin_end,
+          churn_risk, count(*) AS customers FROM latest, b GROUP BY ALL""",
+    "churn_outreach_list": SNAPSHOT_AS_OF + """ SELECT user_id, clv_to_date, days_since_last_order,
+        spend_change_pct FROM latest WHERE churn_risk""",
+    "customer_segmentation_report": SNAPSHOT_AS_OF + """ SELECT user_id, clv_to_date, clv_tier,
+        frequency_trailing, monetary_trailing, recency_score, frequency_score, rfm_segment,
+        days_since_last_order FROM latest""",
+    "churn_risk_report": SNAPSHOT_AS_OF + """ SELECT user_id, clv_to_date, days_since_last_order,
+        frequency_trailing, monetary_trailing, spend_change_pct, churn_risk, rfm_segment FROM latest""",
+})
+
+ORACLES["loyalty_impact_report"] = (
+    "SELECT CASE WHEN is_loyalty THEN 'Loyalty Member' ELSE 'Non-Member' END AS segment, "
+    "* EXCLUDE (is_loyalty) FROM (" + ORACLES["loyalty_impact"] + ")"
+)
+ORACLES["location_performance_report"] = ORACLES["location_performance"]
+ORACLES["discount_effectiveness_report"] = (
+    "SELECT CASE WHEN has_discount THEN 'Discounted' ELSE 'Full Price' END AS segment, "
+    "* EXCLUDE (has_discount) FROM (" + ORACLES["discount_effectiveness"] + ")"
+)
+ORACLES["discount_kpis"] = (
+    "SELECT sum(discount_amount) AS total_discount, "
+    "coalesce(sum(order_count) FILTER (WHERE has_discount), 0) AS discounted_orders, "
+    "coalesce(sum(order_count) FILTER (WHERE NOT has_discount), 0) AS full_price_orders "
+    "FROM (" + ORACLES["discount_effectiveness"] + ")"
+)
+ORACLES["revenue_unpivot"] = (
+    "SELECT segment, metric, amount FROM (" + ORACLES["discount_effectiveness_report"] + ") "
+    "UNPIVOT (amount FOR metric IN (gross_revenue, net_revenue))"
+)
+ORACLES["event_type_completion"] = ORACLES["upsert_scheduled_events"].replace(
+    "SELECT event_id, arg_max(event_type, run_ts)", ", ev AS (SELECT event_id, arg_max(event_type, run_ts)"
+) + f""") SELECT event_type, count(*) AS events,
+    count(*) FILTER (WHERE status = 'completed') AS completed,
+    count(*) FILTER (WHERE status = 'canceled') AS canceled,
+    {_round_even("count(*) FILTER (WHERE status = 'completed')", 'count(*)', 2, 100)} AS completion_pct
+    FROM ev GROUP BY event_type"""
