@@ -577,7 +577,7 @@ ORACLES.update({
     "rfm_segment": DENSE + " SELECT user_id, snapshot_date, rfm_segment FROM daily",
     "segment_trend": DENSE + """ SELECT snapshot_date, rfm_segment, count(*) AS customers,
         count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY snapshot_date) AS share_pct
-        FROM daily GROUP BY ALL""",
+        FROM daily GROUP BY snapshot_date, rfm_segment""",
     "churn_trend": DENSE + """ SELECT snapshot_date, count(*) AS customers,
         count(*) FILTER (WHERE churn_risk) AS at_risk,
         CAST(coalesce(sum(CAST(clv_to_date AS DECIMAL(38,2))) FILTER (WHERE churn_risk), 0) AS DOUBLE)
