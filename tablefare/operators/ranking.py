@@ -22,7 +22,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-VALUE_TYPE = "decimal(38,2)"
+# Ranked values are exact numbers with at most two decimals (counts, days, money); they
+# are compared as whole hundredths in a long, which sorts and hashes far faster than a
+# wide decimal.
+def _as_hundredths(value: Column) -> Column:
+    return (value.cast("decimal(38,2)") * 100).cast("long")
 
 
 def _rank_table(long: DataFrame, group_cols: Sequence[str], num_partitions: int) -> DataFrame:
@@ -71,7 +75,7 @@ def rank_measures(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
     oriented = {
-        name: (value.cast(VALUE_TYPE) if higher else (-value).cast(VALUE_TYPE))
+        name: (_as_hundredths(value) if higher else -_as_hundredths(value))
         for name, (value, higher) in measures.items()
     }
     # The input is read three ways (values to rank, rows to label, group

@@ -82,17 +82,24 @@ def range_join_calendar(bounds: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def dense_activity(fact_order: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Gap-free daily activity per user (the spine with zeros on idle days), without a join."""
+    """Gap-free daily activity per user (the spine with zeros on idle days), without a join.
+
+    ``daily_net_cents`` carries the day's net revenue as exact whole cents in a
+    long, so the running sums over the series stay in fast fixed-width arithmetic.
+    """
     as_of = as_of if as_of is not None else as_of_date(fact_order)
     act = daily_activity(fact_order)
     by_day = Window.partitionBy("user_id").orderBy("order_date")
     spans = act.where(c("order_date") <= as_of).select(
-        "*",
+        "user_id",
+        "order_date",
+        (c("daily_net_revenue").cast("decimal(38,2)") * 100).cast("long").alias("_cents"),
+        "daily_order_count",
         F.coalesce(F.date_sub(F.lead("order_date").over(by_day), 1), as_of).alias("_last_day"),
     )
     exploded = spans.select(
         "user_id",
-        "daily_net_revenue",
+        "_cents",
         "daily_order_count",
         F.posexplode(F.sequence("order_date", "_last_day", F.expr("INTERVAL 1 DAY"))).alias(
             "_i", "snapshot_date"
@@ -102,20 +109,24 @@ def dense_activity(fact_order: DataFrame, as_of: Column | None = None) -> DataFr
     return exploded.select(
         "user_id",
         "snapshot_date",
-        F.when(first, c("daily_net_revenue")).otherwise(zero_money()).cast("decimal(38,2)")
-        .alias("daily_net_revenue"),
+        F.when(first, c("_cents")).otherwise(F.lit(0)).cast("long").alias("daily_net_cents"),
         F.when(first, c("daily_order_count")).otherwise(F.lit(0)).cast("bigint")
         .alias("daily_order_count"),
     )
 
 
+def _money_from_cents(col: Column) -> Column:
+    return (col.cast("decimal(38,0)") / 100).cast("decimal(38,2)")
+
+
 def customer_metrics(dense: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Running and trailing metrics of every spine row (exact money, before tiering).
 
-    Columns: user_id, snapshot_date, daily_net_revenue, daily_order_count,
-    orders_to_date, clv_to_date, last_order_date, days_since_last_order,
-    frequency_trailing, monetary_trailing, monetary_prior_trailing,
-    spend_change_pct, churn_risk.
+    Input: :func:`dense_activity`. Columns: user_id, snapshot_date,
+    daily_net_revenue, daily_order_count, orders_to_date, clv_to_date,
+    last_order_date, days_since_last_order, frequency_trailing,
+    monetary_trailing, monetary_prior_trailing, spend_change_pct, churn_risk.
+    Sums run over whole cents in longs and are returned as decimal(38,2).
     """
     n = params.trailing_days
     by_day = Window.partitionBy("user_id").orderBy("snapshot_date")
@@ -123,31 +134,36 @@ def customer_metrics(dense: DataFrame, params: Params = DEFAULT_PARAMS) -> DataF
     step1 = dense.select(
         "*",
         F.sum("daily_order_count").over(running).alias("orders_to_date"),
-        F.sum("daily_net_revenue").over(running).cast("decimal(38,2)").alias("clv_to_date"),
+        F.sum("daily_net_cents").over(running).alias("_clv_cents"),
         F.last(F.when(c("daily_order_count") > 0, c("snapshot_date")), ignorenulls=True)
         .over(running)
         .alias("last_order_date"),
     )
 
-    def lag(col: str, k: int, zero: Column) -> Column:
-        return F.coalesce(F.lag(col, k).over(by_day), zero)
+    def lag(col: str, k: int) -> Column:
+        return F.coalesce(F.lag(col, k).over(by_day), F.lit(0).cast("long"))
 
-    zero_n = F.lit(0).cast("bigint")
     step2 = step1.select(
         "*",
-        (c("orders_to_date") - lag("orders_to_date", n + 1, zero_n)).alias("frequency_trailing"),
-        (c("clv_to_date") - lag("clv_to_date", n + 1, zero_money())).cast("decimal(38,2)")
-        .alias("monetary_trailing"),
-        (lag("clv_to_date", n + 1, zero_money()) - lag("clv_to_date", 2 * n + 1, zero_money()))
-        .cast("decimal(38,2)")
-        .alias("monetary_prior_trailing"),
+        (c("orders_to_date") - lag("orders_to_date", n + 1)).alias("frequency_trailing"),
+        (c("_clv_cents") - lag("_clv_cents", n + 1)).alias("_trailing_cents"),
+        (lag("_clv_cents", n + 1) - lag("_clv_cents", 2 * n + 1)).alias("_prior_cents"),
     )
-    prior = c("monetary_prior_trailing")
+    prior = c("_prior_cents")
     return step2.select(
-        "*",
+        "user_id",
+        "snapshot_date",
+        _money_from_cents(c("daily_net_cents")).alias("daily_net_revenue"),
+        "daily_order_count",
+        "orders_to_date",
+        _money_from_cents(c("_clv_cents")).alias("clv_to_date"),
+        "last_order_date",
         F.datediff("snapshot_date", "last_order_date").alias("days_since_last_order"),
+        "frequency_trailing",
+        _money_from_cents(c("_trailing_cents")).alias("monetary_trailing"),
+        _money_from_cents(prior).alias("monetary_prior_trailing"),
         F.when(
             prior > 0,
-            round_half_up_ratio(c("monetary_trailing") - prior, prior, 1, factor=100),
+            round_half_up_ratio(c("_trailing_cents") - prior, prior, 1, factor=100),
         ).alias("spend_change_pct"),
     ).withColumn("churn_risk", c("days_since_last_order") > params.churn_days)
