@@ -424,6 +424,26 @@ def customer_snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     return model.publish(Warehouse(spark, root).latest_snapshot, FACT_CUSTOMER_DAILY)
 
 
+# Days the incremental job steps through after bootstrapping its store.
+INCREMENTAL_DAYS = 7
+
+
+def incremental_customer_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Bootstraps a snapshot store up to a week before the as-of date, then extends it day by day."""
+    import datetime as dt
+
+    from tablefare.plans import daily_snapshot
+
+    fo = Warehouse(spark, root).fact_order.checkpoint(eager=True)
+    last = fo.agg(F.max("order_date")).first()[0]
+    store = fresh_dir(spark, "customer-daily")
+    if last is not None:
+        daily_snapshot.seed_store(spark, fo, store, last - dt.timedelta(days=INCREMENTAL_DAYS))
+    return daily_snapshot.extend_customer_daily(spark, fo, store).select(
+        *FACT_CUSTOMER_DAILY.fieldNames()
+    )
+
+
 def segment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Customers and share per RFM segment on every snapshot date."""
     return scoring.segment_trend(Warehouse(spark, root).customer_daily)

@@ -628,3 +628,5 @@ ORACLES["event_type_completion"] = ORACLES["upsert_scheduled_events"].replace(
     count(*) FILTER (WHERE status = 'canceled') AS canceled,
     {_round_even("count(*) FILTER (WHERE status = 'completed')", 'count(*)', 2, 100)} AS completion_pct
     FROM ev GROUP BY event_type"""
+
+ORACLES["incremental_customer_daily"] = ORACLES["fact_customer_daily"]
