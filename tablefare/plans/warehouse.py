@@ -93,7 +93,7 @@ class Warehouse:
         snapshot = scoring.customer_snapshot_as_of(self.fact_order, None, self.params)
         return snapshot.checkpoint(eager=True)
 
-    # published (gold contract types) ---------------------------------------------------
+    # published (gold schema types) ------------------------------------------------------
     def gold_tables(self) -> dict[str, DataFrame]:
         """The ten gold tables in their published schemas."""
         from tablefare.schemas import GOLD_TABLES

@@ -1,4 +1,4 @@
-"""Table contracts: raw (all-string) inputs, silver, gold and booking outputs."""
+"""Table schemas: raw (all-string) inputs, silver, gold and booking outputs."""
 
 from __future__ import annotations
 
