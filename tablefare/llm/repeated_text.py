@@ -166,7 +166,9 @@ def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
     """Rows key, at: the positions in ``keyed`` (key, text) whose string stands elsewhere too."""
     schema = "bucket long, name long, key long, at long"
     all_runs = stored(keyed.mapInPandas(_find_runs(length), schema), "runs")
+    # Stored, so that Spark can split a crowded bucket between the tasks of the join.
     several = all_runs.groupBy("bucket").count().where("count > 1").select("bucket")
+    several = stored(several, "shared-buckets")
     shared = stored(all_runs.join(several, "bucket"), "shared-runs")
     one = F.min(F.struct("key", "at")).alias("one")
     kinds = shared.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("times"), one)
