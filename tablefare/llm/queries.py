@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefare.llm import language, near_duplicates, packing, repeated_text, token_files
+from tablefare.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    repeated_text,
+    similar_vectors,
+    token_files,
+    warc,
+)
 from tablefare.sources.workspace import fresh_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -65,5 +74,31 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     """
-    pieces = packing.cut_documents(read_table(spark, root, "documents"), _tokenizer())
+    return pack_documents(read_table(spark, root, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Packs ``docs`` (doc_id, text); a checksum stands for the ids of each piece."""
+    pieces = packing.cut_documents(docs, _tokenizer())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of each embedding: vec_id, n_links, component_id, kept."""
+    return similar_vectors.similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items: doc_id, item_id, similarity, last_word."""
+    return decontamination.find_test_items(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the pages as web archives and reads each record back from them.
+
+    Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
+    """
+    files = warc.write_archives(read_table(spark, root, "pages"), fresh_dir(spark, "archives"))
+    return warc.read_archives(files, with_payload=False).drop("url", "payload")

@@ -21,8 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefare.llm.storage import stored
 
@@ -39,6 +41,17 @@ _PLACE = np.uint64(2**24 - 1)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+@F.pandas_udf(T.BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts as compressed UTF-8: they are shuffled twice, which makes up most of the traffic."""
+    press = zstandard.ZstdCompressor(level=3)
+    return texts.map(lambda t: press.compress((t or "").encode("utf-8", "replace")))
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return zstandard.decompress(packed)
+
+
 def _pair(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     """A name for each pair of names."""
     first = (first ^ (first >> np.uint64(32))) * _A
@@ -110,8 +123,8 @@ def _spell_out(length: int):
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text, wanted in batch.itertuples(index=False):
-                data = text.encode("utf-8", "replace")
+            for key, packed, wanted in batch.itertuples(index=False):
+                data = _unpacked(packed)
                 for run in wanted:
                     first, more = divmod(run["at"], RUN)
                     grams = gram_names(data[first : first + more + length])
@@ -185,8 +198,9 @@ def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
     open_runs = open_runs.groupBy("key").agg(F.collect_list("run").alias("runs"))
     amount = kinds.agg(F.sum(F.col("at") % RUN + 1)).first()[0] or 0
     spelled = (
-        keyed.join(open_runs, "key")
-        .select("key", "text", "runs")
+        keyed.select("key", _packed("text").alias("packed"))
+        .join(open_runs, "key")
+        .select("key", "packed", "runs")
         .mapInPandas(
             _spell_out(length),
             "bucket long, key long, first long, alone boolean, offsets binary, names binary",
@@ -219,8 +233,8 @@ def cut_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = Fal
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at in zip(texts, places, strict=True):
-            data = (text or "").encode("utf-8", "replace")
+        for packed, at in zip(texts, places, strict=True):
+            data = _unpacked(packed)
             if at is None or not len(at):
                 rows.append((data, len(data), 0, 0))
                 continue
@@ -235,8 +249,9 @@ def cut_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = Fal
             rows.append((kept, len(data), len(data) - len(kept), len(spans)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.withColumn("__key", key).join(found, F.col("__key") == F.col("__found"), "left")
-    joined = joined.withColumn("__cut", cut("text", "__runs"))
+    packed = docs.select("*", key, _packed("text").alias("__packed"))
+    joined = packed.join(found, F.col("__key") == F.col("__found"), "left")
+    joined = joined.withColumn("__cut", cut("__packed", "__runs"))
     return joined.select(*[F.col(f"`{c}`") for c in columns], "__cut.*")
 
 
