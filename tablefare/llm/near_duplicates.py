@@ -8,10 +8,11 @@ signature costs about as much for a long text as for a short one. Each dart
 belongs to one coordinate, which keeps its nearest. Two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Texts that agree in all coordinates of a band meet in a bucket. There, whole
-texts are compared with a few leading ones, not all with all; a bucket is done
-when its texts are one group or each has been compared with all others. The
-number of leaders grows by rounds, so even a crowded bucket ends after few.
+Texts that agree in all coordinates of a band meet in a bucket. In the first few
+bands each text is compared with the first of its bucket alone, which joins most
+copies into classes. Buckets that still hold several classes are then settled:
+whole texts of different classes are compared until they are joined or found to
+differ. That happens inside tasks, so only links are ever written down.
 """
 
 from __future__ import annotations
@@ -21,14 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefare.llm.cells import in_cells
 from tablefare.llm.components import component_ids
 from tablefare.llm.shingles import counted, mix, run_hashes, word_hashes
 
 WORDS = 5
 BANDS, ROWS = 32, 6
+#: Bands that are compared first.
+FIRST_BANDS = 4
+#: Rows of open buckets dealt to a task.
+DEAL = 10_000
 SIMILARITY = 0.8
 _COORDINATES = np.uint64(BANDS * ROWS)
 
@@ -121,9 +127,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = usable.mapInPandas(_signed, "doc_id long, words binary, keys array<long>").checkpoint()
     # Equal texts have equal keys: one of them stands for all.
     texts = signed.groupBy("words").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
-    buckets = texts.select(F.explode("keys").alias("key"), F.col("first").alias("member"))
+    buckets = texts.select(F.posexplode("keys").alias("band", "key"), F.col("first").alias("member"))
     shared = buckets.groupBy("key").agg(F.min("member").alias("low"), F.max("member").alias("high"))
-    buckets = buckets.join(shared.where("low < high").select("key"), "key").checkpoint()
+    shared = shared.where("low < high").checkpoint()
+    buckets = buckets.join(shared, "key").checkpoint()
     wanted = buckets.select(F.col("member").alias("doc_id")).distinct()
     units = (
         usable.join(wanted, "doc_id", "left_semi")
@@ -132,32 +139,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
 
-    found, leaders = None, 1
-    open_buckets = buckets.withColumn("class", F.col("member"))
-    while True:
-        place = F.row_number().over(Window.partitionBy("key").orderBy("member"))
-        leading = open_buckets.withColumn("place", place).where(F.col("place") <= leaders)
-        leading = leading.select("key", F.col("member").alias("low"), F.col("class").alias("of"))
-        pairs = (
-            open_buckets.join(leading, "key")
-            .where("low < member and of <> class")
-            .select("low", F.col("member").alias("high"))
-            .distinct()
-        )
-        links = _compare(pairs, units)
-        found = (links if found is None else found.union(links)).checkpoint()
-        classes = component_ids(found)
-        # What is left: members behind the leaders, in buckets that still hold several classes.
-        passed = leading.groupBy("key").agg(F.max("low").alias("passed"))
-        rest = buckets.join(passed, "key").where("member > passed").select("key", "member")
-        rest = rest.join(classes, rest["member"] == classes["id"], "left").select(
-            "key", "member", F.coalesce("component", "member").alias("class")
-        )
-        mixed = rest.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-        open_buckets = rest.join(mixed.where("a < b").select("key"), "key").checkpoint()
-        if open_buckets.isEmpty():
-            break
-        leaders *= 4
+    pairs = buckets.where((F.col("band") < FIRST_BANDS) & (F.col("low") < F.col("member")))
+    found = _compare(pairs.select("low", F.col("member").alias("high")).distinct(), units)
+    found = found.checkpoint()
+    classes = component_ids(found)
+    rest = _mixed(buckets.select("band", "key", "member"), classes)
+    rest = rest.join(texts.select(F.col("first").alias("member"), "keys"), "member")
+    rest = rest.join(units.withColumnRenamed("doc_id", "member"), "member").checkpoint()
+    deal = F.pmod(F.xxhash64("key", "low", "high"), F.lit(1 + rest.count() // DEAL))
+    more = in_cells(rest, ["key"], "member").groupBy(deal.alias("deal"))
+    found = found.union(more.applyInPandas(_settled, "low long, high long")).checkpoint()
+    classes = component_ids(found)
 
     member = signed.join(texts.select("words", "first"), "words").select("doc_id", "first").distinct()
     of = member.join(classes, member["first"] == classes["id"], "left").select(
@@ -171,6 +163,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _settled(deal: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the classes of each cell as far as its texts are similar."""
+    links = []
+    for _, cell in deal.groupby(["key", "low", "high"], sort=False):
+        if cell["class"].nunique() > 1:
+            links += _joined(cell)
+    return pd.DataFrame(links, columns=["low", "high"], dtype="int64")
+
+
+def _joined(cell: pd.DataFrame) -> Iterator[tuple[int, int]]:
+    member, band = cell["member"].to_numpy(), int(cell["band"].iloc[0])
+    earlier = np.stack(cell["keys"].to_numpy())[:, :band]
+    across = cell["low"].iloc[0] != cell["high"].iloc[0]
+    own, of = cell["own"].to_numpy(), np.unique(cell["class"], return_inverse=True)[1]
+    parts = [np.frombuffer(u, np.uint32) for u in cell["units"]]
+    size = np.array([len(p) for p in parts])
+    known, unit = np.unique(np.concatenate(parts), return_inverse=True)
+    start = np.r_[0, size.cumsum()[:-1]]
+    for i in range(len(member) - 1):
+        # A pair that met in an earlier band has been compared there.
+        other = (of != of[i]) & (np.arange(len(of)) > i) & ~(earlier == earlier[i]).any(axis=1)
+        if across:
+            other &= own != own[i]
+        if other.any():
+            has = np.zeros(len(known), np.int32)
+            has[unit[start[i] : start[i] + size[i]]] = 1
+            shared = np.add.reduceat(has[unit], start)
+            alike = other & (shared >= SIMILARITY * (size + size[i] - shared))
+            for j in np.flatnonzero(alike):
+                if of[j] != of[i]:
+                    yield member[i], member[j]
+                    of[of == of[j]] = of[i]
+
+
+def _mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members, with their class, of buckets that hold several classes."""
+    members = members.join(classes, members["member"] == classes["id"], "left").select(
+        "band", "key", "member", F.coalesce("component", "member").alias("class")
+    )
+    kinds = members.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+    return members.join(kinds.where("a < b").select("key").checkpoint(), "key").checkpoint()
+
+
 def _compare(pairs: DataFrame, units: DataFrame) -> DataFrame:
     low = units.select(F.col("doc_id").alias("low"), F.col("units").alias("units_low"))
     high = units.select(F.col("doc_id").alias("high"), F.col("units").alias("units_high"))

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefare.llm.cells import in_cells
 from tablefare.llm.components import component_ids
 
 COSINE = 0.98
@@ -29,8 +30,7 @@ CODES = 256
 THRESHOLD = 3.4
 #: Nearest directions that a vector gets in any case.
 LEAST = 8
-#: Vectors compared with each other at once, and rows dealt to a task.
-BLOCK = 1000
+#: Rows dealt to a task.
 DEAL = 50_000
 
 
@@ -132,14 +132,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     listed = kinds.drop("copies").join(listed, "first").withColumn("size", F.size("embedding"))
     listed = listed.select("*", F.explode("caps").alias("cap")).checkpoint()
     place = ["label", "size", "cap"]
-    crowded = listed.groupBy(place).count().where(F.col("count") > BLOCK)
-    crowded = crowded.select(*place, F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
-    own = F.pmod(F.xxhash64("first"), F.coalesce("blocks", F.lit(1)))
-    cells = listed.join(crowded, place, "left").withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
-    cells = cells.withColumn("other", other).select(
-        *listed.columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
+    cells = in_cells(listed, place, "first")
     deals = 1 + listed.count() // DEAL
     deal = F.pmod(F.xxhash64(*place, "low", "high"), F.lit(deals))
     links = cells.groupBy(deal.alias("deal")).applyInPandas(_links, "first long, root long, links long")
