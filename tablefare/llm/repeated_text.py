@@ -178,7 +178,8 @@ def _meet(group: pd.DataFrame) -> pd.DataFrame:
 def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
     """Rows key, at: the positions in ``keyed`` (key, text) whose string stands elsewhere too."""
     schema = "bucket long, name long, key long, at long"
-    all_runs = stored(keyed.mapInPandas(_find_runs(length), schema), "runs")
+    # Listed twice: that takes less than to store the runs, most of which are unique.
+    all_runs = keyed.mapInPandas(_find_runs(length), schema)
     # Stored, so that Spark can split a crowded bucket between the tasks of the join.
     several = all_runs.groupBy("bucket").count().where("count > 1").select("bucket")
     several = stored(several, "shared-buckets")
