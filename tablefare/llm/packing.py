@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefare.llm.tokens import TextEncoder, in_groups
+from tablefare.llm.tokens import in_groups, text_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 #: Pieces sent from a task at once.
@@ -39,7 +39,7 @@ def cut_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, rows = TextEncoder(tokenizer_file), []
+        encoder, rows = text_encoder(tokenizer_file), []
         for batch in batches:
             texts, keys = batch["text"].tolist(), batch["doc_id"].tolist()
             for a, b in in_groups(texts):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefare.llm.storage import open_folder, write_file
-from tablefare.llm.tokens import TextEncoder, in_groups
+from tablefare.llm.tokens import in_groups, text_encoder
 
 SHARDS = "shard int, file string, folder string, id_bytes int, docs long, tokens long"
 INDEX = np.dtype([("doc_id", "<i8"), ("start", "<u8")])
@@ -48,7 +48,7 @@ def write_token_files(
     kind = {2: "<u2", 4: "<u4"}[id_bytes]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, index, total = TextEncoder(tokenizer_file), [], 0
+        encoder, index, total = text_encoder(tokenizer_file), [], 0
         shard, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         name = f"{shard:06d}-{uuid.uuid4().hex}"
 

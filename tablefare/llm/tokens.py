@@ -1,14 +1,15 @@
 """Byte-level BPE encoding at corpus speed with the tokenizers library.
 
 Merging is by far the largest cost of encoding, and running text repeats its
-words. ``TextEncoder`` therefore encodes each distinct word once per task and
-joins the stored ids. This gives the library's own ids because a byte-level
+words. ``TextEncoder`` therefore encodes each distinct word once and
+joins the stored ids; worker processes keep them from task to task. This gives the library's own ids because a byte-level
 tokenizer first cuts the text by a fixed pattern and never merges across a cut.
 Tokenizers that work in another way are called on whole texts.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Iterable
 
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Words and pieces remembered per task before starting anew.
-REMEMBER = 400_000
+#: Words and pieces remembered before starting anew.
+REMEMBER = 500_000
 ID_BYTES = 4
 
 
@@ -93,6 +94,12 @@ class TextEncoder:
             self.words[word] = b"".join(map(self.pieces.__getitem__, ps))
 
 
+@functools.cache
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process for a tokenizer file, with all it has learned so far."""
+    return TextEncoder(tokenizer_file)
+
+
 def in_groups(texts: list[str], most: int = 4_000_000) -> Iterable[tuple[int, int]]:
     """Index ranges of ``texts`` of about ``most`` characters each, one text at least."""
     start = size = 0
