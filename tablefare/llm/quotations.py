@@ -93,6 +93,7 @@ def conversations(messages: DataFrame) -> DataFrame:
         quoted_lines(F.col("text")),
         lambda x: (x["level"] == 0) & ~x["line"].rlike(ANNOUNCEMENT),
     )
+    said = F.array_join(F.transform(own, lambda x: x["line"]), "\n")
     return (
         messages.join(replies, "message_id", "left")
         .join(tops, "message_id", "left")
@@ -102,7 +103,7 @@ def conversations(messages: DataFrame) -> DataFrame:
             "reply_to",
             F.coalesce("depth", F.lit(0)).alias("depth"),
             "sent_at",
-            F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")).alias("text"),
+            F.regexp_replace(said, r"^\s+|\s+$", "").alias("text"),
         )
         .orderBy("conversation_id", "sent_at", "message_id")
     )

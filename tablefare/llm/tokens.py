@@ -1,10 +1,11 @@
 """Byte-level BPE encoding at corpus speed with the tokenizers library.
 
 Merging is by far the largest cost of encoding, and running text repeats its
-words. ``TextEncoder`` therefore encodes each distinct word once and
-joins the stored ids; worker processes keep them from task to task. This gives the library's own ids because a byte-level
-tokenizer first cuts the text by a fixed pattern and never merges across a cut.
-Tokenizers that work in another way are called on whole texts.
+words. ``TextEncoder`` therefore encodes each distinct word once and joins the
+stored ids; a worker process keeps them from task to task. This gives the
+library's own ids because a byte-level tokenizer first cuts the text by a fixed
+pattern and never merges across a cut. Tokenizers that work in another way are
+called on whole texts.
 """
 
 from __future__ import annotations
