@@ -37,7 +37,9 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = read_table(spark, root, "documents")
     folder = fresh_dir(spark, "token-ids")
-    return token_files.read_token_files(token_files.write_token_files(docs, folder, _tokenizer()))
+    # The vocabulary has fewer than 65,536 ids.
+    shards = token_files.write_token_files(docs, folder, _tokenizer(), id_bytes=2)
+    return token_files.read_token_files(shards)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
