@@ -143,19 +143,3 @@ def build_dim_restaurant(fact_order: DataFrame) -> DataFrame:
 def build_dim_date(calendar: DataFrame) -> DataFrame:
     """The cleansed calendar unchanged, in the gold column order."""
     return publish(calendar, DIM_DATE)
-
-
-def publish_fact_order_item(priced_lines: DataFrame) -> DataFrame:
-    return publish(priced_lines, FACT_ORDER_ITEM)
-
-
-def publish_fact_order(fact_order: DataFrame) -> DataFrame:
-    return publish(fact_order, FACT_ORDER)
-
-
-def publish_dim_customer(dim: DataFrame) -> DataFrame:
-    return publish(dim, DIM_CUSTOMER)
-
-
-def publish_dim_restaurant(dim: DataFrame) -> DataFrame:
-    return publish(dim, DIM_RESTAURANT)

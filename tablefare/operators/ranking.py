@@ -29,6 +29,12 @@ def _as_hundredths(value: Column) -> Column:
     return (value.cast("decimal(38,2)") * 100).cast("long")
 
 
+def oriented(value: Column, higher_is_better: bool) -> Column:
+    """The value as whole hundredths, negated if lower is better."""
+    hundredths = _as_hundredths(value)
+    return hundredths if higher_is_better else -hundredths
+
+
 def _rank_table(long: DataFrame, group_cols: Sequence[str], num_partitions: int) -> DataFrame:
     """(group..., _value) -> _rank for rows of (group..., _value), higher _value better."""
     keys = [*group_cols, "_value"]
@@ -74,23 +80,20 @@ def rank_measures(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
-    oriented = {
-        name: (_as_hundredths(value) if higher else -_as_hundredths(value))
-        for name, (value, higher) in measures.items()
-    }
+    values = {name: oriented(value, higher) for name, (value, higher) in measures.items()}
     # The input is read three ways (values to rank, rows to label, group
     # sizes); materializing it once keeps the upstream plan from running three
     # times.
-    base = df.select("*", *[v.alias(f"_v_{name}") for name, v in oriented.items()]).checkpoint(
+    base = df.select("*", *[v.alias(f"_v_{name}") for name, v in values.items()]).checkpoint(
         eager=True
     )
     long = None
-    for name in oriented:
+    for name in values:
         part = base.select(F.lit(name).alias("_measure"), *group_cols, F.col(f"_v_{name}").alias("_value"))
         long = part if long is None else long.unionByName(part)
     ranks = _rank_table(long, ["_measure", *group_cols], parts)
     out = base
-    for name in oriented:
+    for name in values:
         r = ranks.where(F.col("_measure") == name).select(
             *group_cols, F.col("_value").alias(f"_v_{name}"), F.col("_rank").alias(f"{name}_rank")
         )
@@ -100,4 +103,47 @@ def rank_measures(
         out = out.join(sizes, group_cols, "left")
     else:
         out = out.withColumn("_group_size", base.select(F.count(F.lit(1))).scalar())
-    return out.drop(*[f"_v_{name}" for name in oriented])
+    return out.drop(*[f"_v_{name}" for name in values])
+
+
+def cut_values(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    measures: Mapping[str, tuple[Column, bool]],
+    cuts: Mapping[str, tuple[int, int]],
+) -> DataFrame:
+    """One row per group: for each measure and cut, the least value inside the cut.
+
+    A row is inside the cut (a, b) if its percentile (rank - 1) / (group size - 1)
+    is a / b at most; a lone row always is. Columns are named ``{measure}_{cut}``
+    and hold what :func:`oriented` makes of a row's value, so rows are compared
+    with them instead of being ranked one by one.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_cols = list(group_cols)
+    long = df.select(
+        *group_cols,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("_measure"), oriented(*measure).alias("_value"))
+                    for name, measure in measures.items()
+                ]
+            )
+        ).alias("_m"),
+    ).select(*group_cols, "_m.*")
+    ranks = _rank_table(long, ["_measure", *group_cols], parts)
+    sizes = df.groupBy(*group_cols).agg((F.count(F.lit(1)) - 1).alias("_span"))
+    ranks = ranks.join(sizes, group_cols)
+    return ranks.groupBy(*group_cols).agg(
+        *[
+            F.min(
+                F.when(
+                    (F.col("_measure") == name) & ((F.col("_rank") - 1) * b <= F.col("_span") * a),
+                    F.col("_value"),
+                )
+            ).alias(f"{name}_{cut}")
+            for name in measures
+            for cut, (a, b) in cuts.items()
+        ]
+    )

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from tablefare.config import DEFAULT_PARAMS, Params
 from tablefare.functions.rounding import round_half_up_ratio
-from tablefare.operators.model import publish
-from tablefare.operators.ranking import rank_measures
+from tablefare.operators.ranking import cut_values, oriented
 from tablefare.operators.timeseries import as_of_date, customer_metrics, dense_activity
-from tablefare.schemas import FACT_CUSTOMER_DAILY
 
 c = F.col
 
@@ -27,17 +25,13 @@ def zero_money() -> Column:
     return F.lit(0).cast("decimal(38,2)")
 
 
-def tier(rank: Column, n: Column, params: Params = DEFAULT_PARAMS) -> Column:
-    """High / Medium / Low from rank r among n: percentile (r-1)/(n-1) against the cut-offs."""
-    above = rank - 1
-    span = n - 1
-    hi_num, hi_den = params.high_cut
-    lo_num, lo_den = params.low_cut
-    return (
-        F.when((span <= 0) | (above * hi_den <= span * hi_num), F.lit("High"))
-        .when(above * lo_den <= span * lo_num, F.lit("Medium"))
-        .otherwise(F.lit("Low"))
-    )
+def measures() -> dict[str, tuple[Column, bool]]:
+    """What customers are tiered by: exact value, and whether higher is better."""
+    return {
+        "clv": (c("clv_to_date"), True),
+        "recency": (c("days_since_last_order"), False),
+        "frequency": (c("frequency_trailing"), True),
+    }
 
 
 def rfm_segment(clv_tier: Column, recency: Column, frequency: Column) -> Column:
@@ -51,26 +45,32 @@ def rfm_segment(clv_tier: Column, recency: Column, frequency: Column) -> Column:
 
 
 def add_tiers(metrics: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Adds clv_tier, recency_score, frequency_score and rfm_segment within each snapshot date."""
-    ranked = rank_measures(
-        metrics,
-        ["snapshot_date"],
-        {
-            "clv": (c("clv_to_date"), True),
-            "recency": (c("days_since_last_order"), False),
-            "frequency": (c("frequency_trailing"), True),
-        },
-    )
-    n = c("_group_size")
-    tiered = ranked.select(
-        "*",
-        tier(c("clv_rank"), n, params).alias("clv_tier"),
-        tier(c("recency_rank"), n, params).alias("recency_score"),
-        tier(c("frequency_rank"), n, params).alias("frequency_score"),
+    """Adds clv_tier, recency_score, frequency_score and rfm_segment within each snapshot date.
+
+    Only the values at which High and Medium end are taken from the ranking, one
+    row per date, and every customer is compared with those.
+    """
+    metrics = metrics.checkpoint(eager=True)
+    cuts = {"high": params.high_cut, "medium": params.low_cut}
+    limits = cut_values(metrics, ["snapshot_date"], measures(), cuts)
+
+    def tier(name: str) -> Column:
+        value = oriented(*measures()[name])
+        return (
+            F.when(value >= c(f"{name}_high"), F.lit("High"))
+            .when(value >= c(f"{name}_medium"), F.lit("Medium"))
+            .otherwise(F.lit("Low"))
+        )
+
+    tiered = metrics.join(limits, "snapshot_date").select(
+        *metrics.columns,
+        tier("clv").alias("clv_tier"),
+        tier("recency").alias("recency_score"),
+        tier("frequency").alias("frequency_score"),
     )
     return tiered.withColumn(
         "rfm_segment", rfm_segment(c("clv_tier"), c("recency_score"), c("frequency_score"))
-    ).drop("clv_rank", "recency_rank", "frequency_rank", "_group_size")
+    )
 
 
 def build_fact_customer_daily_exact(
@@ -81,10 +81,6 @@ def build_fact_customer_daily_exact(
     return add_tiers(metrics, params)
 
 
-def publish_fact_customer_daily(snapshot: DataFrame) -> DataFrame:
-    return publish(snapshot, FACT_CUSTOMER_DAILY)
-
-
 def latest_rows(snapshot: DataFrame) -> DataFrame:
     """Each user's row with the greatest snapshot_date (an aggregation, combinable map-side)."""
     cols = [x for x in snapshot.columns if x != "user_id"]
@@ -94,17 +90,16 @@ def latest_rows(snapshot: DataFrame) -> DataFrame:
     return picked.select("user_id", *[c(f"_r.{x}").alias(x) for x in cols])
 
 
-def customer_snapshot_as_of(
+def customer_metrics_as_of(
     fact_order: DataFrame,
     as_of: dt.date | None = None,
     params: Params = DEFAULT_PARAMS,
 ) -> DataFrame:
-    """The snapshot of one date D straight from orders, without the daily history.
+    """The customer metrics of one date D straight from orders, without the daily history.
 
     Every metric of D is a conditional aggregate over orders dated on or before
-    D, so one aggregation per user replaces the dense series; tiers then rank
-    the users present on D. Equals the dense snapshot's rows of D. D defaults
-    to the as-of date and may not exceed it.
+    D, so one aggregation per user replaces the dense series. Equals the dense
+    series' rows of D. D defaults to the as-of date and may not exceed it.
     """
     last = as_of_date(fact_order)
     day = F.lit(as_of) if as_of is not None else last
@@ -136,25 +131,16 @@ def customer_snapshot_as_of(
     ).withColumn("churn_risk", c("days_since_last_order") > params.churn_days)
     if as_of is not None:
         metrics = metrics.where(F.lit(as_of) <= last)
-    ranked = rank_measures(
-        metrics,
-        [],
-        {
-            "clv": (c("clv_to_date"), True),
-            "recency": (c("days_since_last_order"), False),
-            "frequency": (c("frequency_trailing"), True),
-        },
-    )
-    size = c("_group_size")
-    tiered = ranked.select(
-        "*",
-        tier(c("clv_rank"), size, params).alias("clv_tier"),
-        tier(c("recency_rank"), size, params).alias("recency_score"),
-        tier(c("frequency_rank"), size, params).alias("frequency_score"),
-    )
-    return tiered.withColumn(
-        "rfm_segment", rfm_segment(c("clv_tier"), c("recency_score"), c("frequency_score"))
-    )
+    return metrics
+
+
+def customer_snapshot_as_of(
+    fact_order: DataFrame,
+    as_of: dt.date | None = None,
+    params: Params = DEFAULT_PARAMS,
+) -> DataFrame:
+    """The snapshot of one date: its customer metrics, tiers and segments."""
+    return add_tiers(customer_metrics_as_of(fact_order, as_of, params), params)
 
 
 def segment_trend(snapshot: DataFrame) -> DataFrame:
@@ -188,18 +174,16 @@ def approx_clv_tiers(
     """CLV tiers from approximate percentile cut points, for populations too large to rank.
 
     The cut points are two approximate quantiles of CLV (one aggregation with
-    a mergeable sketch); every user is then tiered by comparing with them, so
-    a larger CLV never gets a lower tier. With the default accuracy the rank
-    error is about 1/10,000 of the population.
+    a mergeable sketch), taken where the exact percentile (rank - 1) / (n - 1)
+    reaches each cut; every user is then compared with them, so a larger CLV never
+    gets a lower tier. With the default accuracy the rank error is about 1/10,000
+    of the population.
     """
-    hi_num, hi_den = params.high_cut
-    lo_num, lo_den = params.low_cut
-    clv = c("clv_to_date").cast("decimal(38,2)")
-    cuts = latest.agg(
-        F.percentile_approx(clv, [1 - hi_num / hi_den, 1 - lo_num / lo_den], accuracy).alias("q")
-    )
-    high_from = cuts.select(c("q")[0]).scalar()
-    medium_from = cuts.select(c("q")[1]).scalar()
+    latest = latest.select("user_id", c("clv_to_date").cast("decimal(38,2)").alias("clv")).checkpoint()
+    clv, n = c("clv"), latest.count()
+    shares = [(n - a * (n - 1) // b - 0.5) / max(n, 1) for a, b in (params.high_cut, params.low_cut)]
+    cuts = latest.agg(F.percentile_approx(clv, [max(0.0, x) for x in shares], accuracy).alias("q"))
+    high_from, medium_from = cuts.first()["q"] or (None, None)
     return latest.select(
         "user_id",
         F.when(clv >= high_from, "High").when(clv >= medium_from, "Medium").otherwise("Low")

@@ -415,8 +415,9 @@ def fact_customer_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's newest row of the daily snapshot."""
-    daily = model.publish(Warehouse(spark, root).customer_daily, FACT_CUSTOMER_DAILY)
-    return scoring.latest_rows(daily).select(*FACT_CUSTOMER_DAILY.fieldNames())
+    # Every customer's series ends on the as-of date, so only that date needs tiers.
+    latest = scoring.add_tiers(scoring.latest_rows(_metrics(spark, root)))
+    return model.publish(latest, FACT_CUSTOMER_DAILY)
 
 
 def customer_snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -424,22 +425,13 @@ def customer_snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     return model.publish(Warehouse(spark, root).latest_snapshot, FACT_CUSTOMER_DAILY)
 
 
-# Days the incremental job steps through after bootstrapping its store.
-INCREMENTAL_DAYS = 7
-
-
 def incremental_customer_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Bootstraps a snapshot store up to a week before the as-of date, then extends it day by day."""
-    import datetime as dt
-
+    """Builds the snapshot store day by day, from the first order date to the as-of date."""
     from tablefare.plans import daily_snapshot
 
-    fo = Warehouse(spark, root).fact_order.checkpoint(eager=True)
-    last = fo.agg(F.max("order_date")).first()[0]
+    orders = Warehouse(spark, root).fact_order.checkpoint(eager=True)
     store = fresh_dir(spark, "customer-daily")
-    if last is not None:
-        daily_snapshot.seed_store(spark, fo, store, last - dt.timedelta(days=INCREMENTAL_DAYS))
-    return daily_snapshot.extend_customer_daily(spark, fo, store).select(
+    return daily_snapshot.extend_customer_daily(spark, orders, store).select(
         *FACT_CUSTOMER_DAILY.fieldNames()
     )
 
@@ -451,12 +443,12 @@ def segment_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_trend(spark: SparkSession, root: str) -> DataFrame:
     """At-risk customers and the CLV they hold on every snapshot date."""
-    return scoring.churn_trend(Warehouse(spark, root).customer_daily)
+    return scoring.churn_trend(_metrics(spark, root))
 
 
 def approx_clv_tiers(spark: SparkSession, root: str) -> DataFrame:
     """CLV tiers of the latest snapshot from approximate percentile cut points."""
-    return scoring.approx_clv_tiers(Warehouse(spark, root).latest_snapshot)
+    return scoring.approx_clv_tiers(Warehouse(spark, root).latest_metrics)
 
 
 # --- reports ----------------------------------------------------------------------------------
@@ -483,15 +475,15 @@ def customer_segmentation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.churn_kpis(_latest(spark, root))
+    return reports.churn_kpis(Warehouse(spark, root).latest_metrics)
 
 
 def recency_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recency_histogram(_latest(spark, root))
+    return reports.recency_histogram(Warehouse(spark, root).latest_metrics)
 
 
 def churn_outreach_list(spark: SparkSession, root: str) -> DataFrame:
-    return reports.churn_outreach_list(_latest(spark, root))
+    return reports.churn_outreach_list(Warehouse(spark, root).latest_metrics)
 
 
 def churn_risk_report(spark: SparkSession, root: str) -> DataFrame:
@@ -549,7 +541,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         ("location_performance", w.location_performance, "total_net_revenue"),
         ("loyalty_impact", w.loyalty_impact, "total_net_revenue"),
         ("discount_effectiveness", w.discount_effectiveness, "net_revenue"),
-        ("latest_snapshot", w.latest_snapshot, "clv_to_date"),
+        ("latest_snapshot", w.latest_metrics, "clv_to_date"),
     ]
     frames = [
         df.agg(
@@ -605,7 +597,7 @@ def sink_run_csv(spark: SparkSession, root: str) -> DataFrame:
     path = booking_feed.export_run_csv(calls, out, stamp_row["stamp"] if stamp_row else "none")
     if path is None:
         return spark.createDataFrame([], SCHEDULED_CALLS)
-    return scan_raw_csv(spark, path, SCHEDULED_CALLS, multi_line=True)
+    return scan_raw_csv(spark, path, SCHEDULED_CALLS, null_value="\u0001")
 
 
 def booking_feed_run(spark: SparkSession, root: str) -> DataFrame:

@@ -90,27 +90,10 @@ class Warehouse:
         Materialized once (one row per customer), because every customer report
         reads it, some several times (histogram bounds, shares).
         """
-        snapshot = scoring.customer_snapshot_as_of(self.fact_order, None, self.params)
-        return snapshot.checkpoint(eager=True)
-
-    # published (gold schema types) ------------------------------------------------------
-    def gold_tables(self) -> dict[str, DataFrame]:
-        """The ten gold tables in their published schemas."""
-        from tablefare.schemas import GOLD_TABLES
-
-        frames = {
-            "fact_order_item": self.priced_lines,
-            "fact_order": self.fact_order,
-            "dim_customer": self.dim_customer,
-            "dim_restaurant": self.dim_restaurant,
-            "dim_date": self.dim_date,
-            "fact_customer_daily": self.customer_daily,
-            "sales_trends_agg": self.sales_trends,
-            "loyalty_impact_agg": self.loyalty_impact,
-            "location_performance_agg": self.location_performance,
-            "discount_effectiveness_agg": self.discount_effectiveness,
-        }
-        return {
-            name: model.publish(frames[name], schema)
-            for name, (schema, _) in GOLD_TABLES.items()
-        }
+        return scoring.add_tiers(self.latest_metrics, self.params).checkpoint(eager=True)
+
+    @cached_property
+    def latest_metrics(self) -> DataFrame:
+        """The as-of date's customer metrics without tiers, for reports that read none."""
+        metrics = scoring.customer_metrics_as_of(self.fact_order, None, self.params)
+        return metrics.checkpoint(eager=True)

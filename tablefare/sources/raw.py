@@ -32,12 +32,15 @@ def scan_raw_csv(
     path: str,
     schema: T.StructType = RAW_ORDER_ITEMS,
     multi_line: bool = True,
+    null_value: str = "",
 ) -> DataFrame:
     """Reads a CSV export with a header as all-string columns bound by header name.
 
     Quoted fields may hold commas, doubled quotes and line breaks. ``multi_line``
     allows line breaks inside quotes but makes each file one task; exports that
-    never break lines inside a field can turn it off to split large files.
+    never break lines inside a field can turn it off to split large files. Fields
+    equal to ``null_value`` are null. All files need the same header: one with other
+    columns, or in another order, fails the job instead of shifting values.
     """
     df = (
         spark.read.option("header", True)
@@ -45,6 +48,8 @@ def scan_raw_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("enforceSchema", False)
+        .option("nullValue", null_value)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -52,9 +57,11 @@ def scan_raw_csv(
 
 
 def write_csv(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Writes CSV with a header, quoting as the reader expects (quotes doubled)."""
+    """Writes CSV with a header, quoting as the reader expects (quotes doubled), spaces kept."""
     writer = (
         df.write.mode("overwrite")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
