@@ -13,11 +13,7 @@ from pyspark.sql import types as T
 
 from tablefare.operators.quality import least_row_struct
 from tablefare.schemas import (
-    DIM_CUSTOMER,
     DIM_DATE,
-    DIM_RESTAURANT,
-    FACT_ORDER,
-    FACT_ORDER_ITEM,
 )
 
 c = F.col
