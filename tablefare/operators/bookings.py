@@ -3,8 +3,7 @@
 Responses are data (one row per HTTP response of a feed run), so every run is
 processed in one distributed pass: bodies are parsed with a declared schema,
 event-type listings and event pages are exploded, and metrics are grouped by
-run. A malformed body (for example one cut off mid-text) parses to a
-corrupt-record marker and yields nothing.
+run. A malformed body (for example one cut off mid-text) yields nothing.
 """
 
 from __future__ import annotations
@@ -25,25 +24,39 @@ EVENT = T.StructType([
     T.StructField("start_time", T.StringType()),
     T.StructField("end_time", T.StringType()),
     T.StructField("status", T.StringType()),
-    T.StructField("location", T.StructType([T.StructField("email", T.StringType())])),
+    T.StructField("location", T.StringType()),
 ])
 BODY = T.StructType([
     T.StructField("resource", T.StructType([T.StructField("current_organization", T.StringType())])),
-    T.StructField("collection", T.ArrayType(EVENT)),
-    T.StructField("_corrupt_record", T.StringType()),
+    # As text, so that one odd element does not void the others.
+    T.StructField("collection", T.ArrayType(T.StringType())),
 ])
 CALL_COLUMNS = ("event_id", "event_type", "start_time", "end_time", "status", "invitee_email")
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one well-formed JSON object and nothing else.
+
+    JSON parsers stop after the first value, so text behind it goes unnoticed. As
+    the only element of a list and as the value of a field, such text breaks one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return text.rlike(r"^\s*\{") & listed.isNotNull() & field.isNotNull()
+
+
 def parse_pages(responses: DataFrame) -> DataFrame:
-    """Successful responses with their parsed body (``doc``) and a validity flag."""
-    parsed = F.from_json(
-        c("body"), BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
-    return (
-        responses.where(c("http_status") == OK)
-        .select("response_id", "run_ts", "endpoint", "event_type", parsed.alias("doc"))
-        .withColumn("body_valid", c("doc").isNotNull() & c("doc._corrupt_record").isNull())
+    """Successful responses with their parsed body (``doc``) and whether it is well formed.
+
+    A field of another type than expected is NULL; the rest of its page counts.
+    """
+    return responses.where(c("http_status") == OK).select(
+        "response_id",
+        "run_ts",
+        "endpoint",
+        "event_type",
+        F.from_json("body", BODY).alias("doc"),
+        F.coalesce(is_json_object(c("body")), F.lit(False)).alias("body_valid"),
     )
 
 
@@ -76,7 +89,8 @@ def extract_event_types(responses: DataFrame) -> DataFrame:
     )
     types = (
         pages.where(c("endpoint") == "event_types")
-        .select("run_ts", F.explode("doc.collection.uri").alias("event_type"))
+        .select("run_ts", F.explode("doc.collection").alias("listed"))
+        .select("run_ts", F.get_json_object("listed", "$.uri").alias("event_type"))
         .where(c("event_type").isNotNull() & (c("event_type") != ""))
         .distinct()
     )
@@ -98,7 +112,8 @@ def flatten_all_runs(responses: DataFrame) -> DataFrame:
         (c("endpoint") == "scheduled_events") & c("body_valid")
     )
     pages = pages.join(listed, ["run_ts", "event_type"], "left_semi")
-    events = pages.select("run_ts", F.explode("doc.collection").alias("e"))
+    elements = pages.select("run_ts", F.explode("doc.collection").alias("element"))
+    events = elements.select("run_ts", F.from_json("element", EVENT).alias("e"))
     return events.select(
         "run_ts",
         _text(c("e.uri"), "").alias("event_id"),
@@ -106,7 +121,7 @@ def flatten_all_runs(responses: DataFrame) -> DataFrame:
         _text(c("e.start_time"), "").alias("start_time"),
         _text(c("e.end_time"), "").alias("end_time"),
         _text(c("e.status"), "N/A").alias("status"),
-        _text(c("e.location.email"), "N/A").alias("invitee_email"),
+        _text(F.get_json_object("e.location", "$.email"), "N/A").alias("invitee_email"),
     )
 
 

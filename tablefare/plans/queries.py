@@ -21,7 +21,7 @@ from tablefare.functions.cleansing import (
     utc_date,
 )
 from tablefare.operators import bookings, marts, model, quality, reports, scoring, silver, timeseries
-from tablefare.plans import booking_feed, nightly
+from tablefare.plans import booking_feed, deliveries, nightly, report_pages
 from tablefare.plans.warehouse import Warehouse
 from tablefare.schemas import (
     DIM_CUSTOMER,
@@ -530,6 +530,22 @@ def revenue_unpivot(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_unpivot(discount_effectiveness(spark, root))
 
 
+def refresh_report_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the nightly jobs and stores the tables of all report pages; returns their row counts."""
+    run = fresh_dir(spark, "report-pages")
+    nightly.raw_to_silver(spark, root, f"{run}/silver", f"{run}/quarantine")
+    nightly.silver_to_gold(spark, f"{run}/silver", f"{run}/gold")
+    return report_pages.refresh_report_pages(spark, f"{run}/gold", f"{run}/pages")
+
+
+def store_partition_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts all later deliveries into silver order lines; returns what each changed per order date."""
+    run = fresh_dir(spark, "deliveries")
+    write_layer(Warehouse(spark, root).order_items.silver, f"{run}/silver", "order_date")
+    later = spark.read.parquet(f"{root}/order_item_deliveries.parquet")
+    return deliveries.apply_deliveries(spark, later, run)
+
+
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue total and row count of every gold layer, checked against the line fact."""
     w = Warehouse(spark, root)

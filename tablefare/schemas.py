@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -32,20 +33,58 @@ def all_strings(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-# Raw exports, columns bound by name.
-RAW_ORDER_ITEMS = all_strings([
-    "app_name", "restaurant_id", "creation_time_utc", "order_id", "user_id",
-    "printed_card_number", "is_loyalty", "currency", "lineitem_id", "item_category",
-    "item_name", "item_price", "item_quantity",
-])
-RAW_ITEM_OPTIONS = all_strings([
-    "order_id", "lineitem_id", "option_group_name", "option_name", "option_price",
-    "option_quantity",
-])
-RAW_DATE_DIM = all_strings([
-    "date_key", "year", "month", "week", "day_of_week", "is_weekend", "is_holiday",
-    "holiday_name",
-])
+class Field(NamedTuple):
+    """A column of a raw export: its type once parsed, and what stands for a missing or unparseable value."""
+
+    name: str
+    type: str = "string"
+    default: str | bool | int | None = None
+
+
+def typed(fields: list[Field]) -> T.StructType:
+    return T.StructType([T.StructField(f.name, _TYPES[f.type], True) for f in fields])
+
+
+ORDER_ITEM_FIELDS = [
+    Field("app_name"),
+    Field("restaurant_id"),
+    Field("creation_time_utc", "timestamp"),
+    Field("order_id"),
+    Field("user_id"),
+    Field("printed_card_number"),
+    Field("is_loyalty", "boolean", False),
+    Field("currency", default="USD"),
+    Field("lineitem_id"),
+    Field("item_category", default="Uncategorized"),
+    Field("item_name"),
+    Field("item_price", "decimal(10,2)"),
+    Field("item_quantity", "int"),
+]
+ITEM_OPTION_FIELDS = [
+    Field("order_id"),
+    Field("lineitem_id"),
+    Field("option_group_name", default="General"),
+    Field("option_name"),
+    Field("option_price", "decimal(10,2)"),
+    Field("option_quantity", "int", 1),
+]
+CALENDAR_FIELDS = [
+    Field("date_key", "date"),
+    Field("year", "int"),
+    Field("month"),
+    Field("week", "int"),
+    Field("day_of_week"),
+    Field("is_weekend", "boolean"),
+    Field("is_holiday", "boolean", False),
+    Field("holiday_name"),
+]
+#: The calendar as published has the day first and the year after the month.
+PUBLISHED_CALENDAR = (0, 4, 3, 2, 1, 5, 6, 7)
+
+# Raw exports: text columns, bound by name.
+RAW_ORDER_ITEMS = all_strings([f.name for f in ORDER_ITEM_FIELDS])
+RAW_ITEM_OPTIONS = all_strings([f.name for f in ITEM_OPTION_FIELDS])
+RAW_DATE_DIM = all_strings([f.name for f in CALENDAR_FIELDS])
 RAW_SCHEMAS = {
     "order_items": RAW_ORDER_ITEMS,
     "order_item_options": RAW_ITEM_OPTIONS,
@@ -53,23 +92,9 @@ RAW_SCHEMAS = {
 }
 
 # Silver.
-ORDER_ITEMS_TYPED = _struct(
-    "app_name string, restaurant_id string, creation_time_utc timestamp, order_id string, "
-    "user_id string, printed_card_number string, is_loyalty boolean, currency string, "
-    "lineitem_id string, item_category string, item_name string, item_price decimal(10,2), "
-    "item_quantity int"
-)
-SILVER_ORDER_ITEMS = T.StructType(
-    ORDER_ITEMS_TYPED.fields + [T.StructField("order_date", T.DateType(), True)]
-)
-SILVER_ITEM_OPTIONS = _struct(
-    "order_id string, lineitem_id string, option_group_name string, option_name string, "
-    "option_price decimal(10,2), option_quantity int"
-)
-SILVER_DATE_DIM = _struct(
-    "date_key date, day_of_week string, week int, month string, year int, is_weekend boolean, "
-    "is_holiday boolean, holiday_name string"
-)
+SILVER_ORDER_ITEMS = typed([*ORDER_ITEM_FIELDS, Field("order_date", "date")])
+SILVER_ITEM_OPTIONS = typed(ITEM_OPTION_FIELDS)
+SILVER_DATE_DIM = typed([CALENDAR_FIELDS[i] for i in PUBLISHED_CALENDAR])
 REJECT_REASON = "_reject_reason"
 
 # Gold, as published (money as double, partition column last).

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Emptied partitions written at the same time.
+WRITES_AT_ONCE = 8
+
 
 def write_layer(
     df: DataFrame,
@@ -22,20 +27,16 @@ def write_layer(
     splits a partition that holds a large share of the rows.
     """
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer_input = observed.hint("rebalance", partition_col) if partition_col else observed
-    writer = writer_input.write.mode("overwrite")
+    placed = df.hint("rebalance", partition_col) if partition_col else df
+    # Counted after the shuffle: tasks before it may run twice.
+    writer = placed.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    try:
-        return int(observation.get.get("rows", 0))
-    except Exception:
-        # Spark reports no metrics when the optimizer proves the input empty
-        # and skips running it; count what was written instead.
-        return df.sparkSession.read.parquet(path).count() if partition_col is None else df.count()
+    # Without metrics, Spark knew beforehand that there are no rows.
+    return int(observation.get.get("rows", 0))
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -45,3 +46,25 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     its columns instead of failing schema inference.
     """
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def replace_partitions(rows: DataFrame, values: DataFrame, path: str, partition_col: str) -> None:
+    """Replaces the partitions of the layer at ``path`` that ``values`` lists by those of ``rows``.
+
+    A listed partition without rows is overwritten with an empty file: a dynamic
+    overwrite alone would keep its old rows. Other partitions keep their files.
+    ``rows`` must not read from ``path``.
+    """
+    write_layer(rows, path, partition_col, dynamic_partitions=True)
+    values = values.select(partition_col).distinct()
+    emptied = values.join(rows.select(partition_col).distinct(), partition_col, "left_anti")
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(partition_col).schema)
+    folders = [f"{path}/{partition_col}={value}" for (value,) in emptied.collect()]  # at most one per day
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(nothing.coalesce(1).write.mode("overwrite").parquet, folders))

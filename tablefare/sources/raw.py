@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefare.schemas import RAW_ORDER_ITEMS, RAW_SCHEMAS
+from tablefare.schemas import RAW_ORDER_ITEMS, RAW_SCHEMAS, all_strings
+
+#: Header lines read at the same time.
+HEADERS_AT_ONCE = 16
 
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -39,21 +45,32 @@ def scan_raw_csv(
     Quoted fields may hold commas, doubled quotes and line breaks. ``multi_line``
     allows line breaks inside quotes but makes each file one task; exports that
     never break lines inside a field can turn it off to split large files. Fields
-    equal to ``null_value`` are null. All files need the same header: one with other
-    columns, or in another order, fails the job instead of shifting values.
+    equal to ``null_value`` are null. Files may differ in the order of their columns:
+    the first line of each is read beforehand, and files with equal ones are read together.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
-        .option("enforceSchema", False)
         .option("nullValue", null_value)
         .option("encoding", "UTF-8")
-        .csv(path)
     )
-    return bind_by_name(df, schema)
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: tuple(reader.csv(file).columns), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        if header:  # an empty file has none
+            by_header.setdefault(header, []).append(file)
+    if not by_header:
+        return bind_by_name(reader.csv(path), schema)
+    parts = [
+        bind_by_name(reader.schema(all_strings(list(header))).csv(same), schema)
+        for header, same in by_header.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_csv(df: DataFrame, path: str, partition_col: str | None = None) -> None:

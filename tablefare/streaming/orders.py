@@ -4,18 +4,17 @@ Raw files landing in a folder are read as a stream. Each micro-batch:
 
 1. tags its rows; rejected rows are written to the quarantine under the
    batch's id (a replayed batch rewrites its own partition, never duplicates);
-2. re-derives every order-date partition it touches: the stored silver rows
-   of those dates plus the batch's valid rows, reduced to the least row per
-   line id, exactly as the batch cleanse keeps them, however late a key's
-   repeat arrives;
-3. stages those partitions, then swaps them into silver with a dynamic
-   partition overwrite (other dates keep their files);
+2. stages its upsert into silver: the rows that come and go, and the new
+   content of every order date they touch. The least row per line id stays,
+   exactly as the batch cleanse keeps it, however late a key's repeat arrives;
+3. replaces those dates in silver (others keep their files; a date whose last
+   line moved away is left empty);
 4. recomputes lines and item revenue per (restaurant, order date) for the
    same dates.
 
-Every step derives its output from stored state and the batch alone, so a
-batch replayed after a stop gives the same tables; Spark's checkpoint records
-which files have been processed.
+A batch replayed after a stop finds what it staged and replaces the same dates
+again, so it gives the same tables; Spark's checkpoint records which files have
+been processed.
 """
 
 from __future__ import annotations
@@ -25,9 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefare.operators import quality, silver
+from tablefare.operators import silver
+from tablefare.operators.upserts import stage_upsert
 from tablefare.schemas import RAW_ORDER_ITEMS, SILVER_ORDER_ITEMS
-from tablefare.sources.layers import read_layer, write_layer
+from tablefare.sources.layers import path_exists, read_layer, replace_partitions, write_layer
 
 STORE_REVENUE = "restaurant_id string, order_date date, lines bigint, item_revenue double"
 
@@ -58,14 +58,8 @@ class OrderStreamTables:
         return f"{self.root}/_staging/batch={batch_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_silver(spark: SparkSession, tables: OrderStreamTables) -> DataFrame:
-    if _exists(spark, tables.silver):
+    if path_exists(spark, tables.silver):
         return read_layer(spark, tables.silver, SILVER_ORDER_ITEMS)
     return spark.createDataFrame([], SILVER_ORDER_ITEMS)
 
@@ -87,27 +81,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Or
         "batch_id",
         dynamic_partitions=True,
     )
-    incoming = cleansed.valid
-    current = read_silver(spark, tables)
-    keys = incoming.select("lineitem_id").distinct()
-    moved = current.join(keys, "lineitem_id", "left_semi").select("order_date")
-    dates = incoming.select("order_date").unionByName(moved).distinct()
-    affected = current.join(dates, "order_date", "left_semi")
-    spec = silver.ORDER_ITEMS_SPEC
-    merged = quality.dedupe_least(
-        affected.unionByName(incoming.select(*SILVER_ORDER_ITEMS.fieldNames())),
-        spec.key,
-        spec.order_cols,
+    upsert = stage_upsert(
+        read_silver(spark, tables),
+        cleansed.valid,
+        silver.ORDER_ITEMS_SPEC,
+        tables.staging(batch_id),
+        "order_date",
     )
-    staged_path = tables.staging(batch_id)
-    write_layer(merged, staged_path, "order_date")
-    staged = read_layer(spark, staged_path, SILVER_ORDER_ITEMS)
-    write_layer(staged, tables.silver, "order_date", dynamic_partitions=True)
-    write_layer(
-        store_daily_revenue(staged).select("restaurant_id", "item_revenue", "lines", "order_date"),
+    replace_partitions(upsert.rows, upsert.changes, tables.silver, "order_date")
+    revenue = store_daily_revenue(upsert.rows)
+    replace_partitions(
+        revenue.select("restaurant_id", "item_revenue", "lines", "order_date"),
+        upsert.changes,
         tables.store_revenue,
         "order_date",
-        dynamic_partitions=True,
     )
 
 
@@ -133,7 +120,7 @@ def run_order_stream(
 
 
 def read_store_revenue(spark: SparkSession, tables: OrderStreamTables) -> DataFrame:
-    if not _exists(spark, tables.store_revenue):
+    if not path_exists(spark, tables.store_revenue):
         return spark.createDataFrame([], STORE_REVENUE)
     df = spark.read.schema(
         "restaurant_id string, item_revenue double, lines bigint, order_date date"

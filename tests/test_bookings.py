@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tablefare.operators import bookings
 from tablefare.plans import booking_feed
 from tablefare.schemas import API_RESPONSES
@@ -80,3 +82,22 @@ def test_event_store_merges_runs_idempotently(spark, tmp_path):
     assert got["e2"] == ("canceled", 1, run2, run2)
     at_once = bookings.event_states(bookings.flatten_all_runs(first.unionByName(second)))
     assert sorted(map(tuple, at_once.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_one_odd_field_does_not_void_its_page(spark):
+    # Made-up pages: text for an object, a number for an event, and text behind the object.
+    odd = '{"collection":[{"uri":"u1","location":"room 5"},{"uri":"u2","location":{"email":"e@x"}},5],"resource":"x"}'
+    rows = [(1, odd), (2, '{"collection":[]} xyz'), (3, '{"collection":[{"uri":"u1"}')]
+    pages = spark.createDataFrame(rows, "response_id long, body string").selectExpr(
+        "response_id", "timestamp'2023-01-02' run_ts", "'scheduled_events' endpoint",
+        "'t' event_type", "200 http_status", "body",
+    )
+    got = bookings.scan_json_pages(pages).orderBy("response_id").collect()
+    assert [(r["body_valid"], r["collection_size"]) for r in got] == [(True, 3), (False, None), (False, None)]
+    listing = pages.where("response_id = 1").selectExpr(
+        "response_id", "run_ts", "'event_types' endpoint", "null event_type", "200 http_status",
+        """'{"collection":[{"uri":"t"}]}' body""",
+    )
+    user = listing.withColumns({"endpoint": F.lit("users/me"), "body": F.lit('{"resource":{"current_organization":"o"}}')})
+    calls = bookings.flatten_all_runs(pages.union(listing).union(user)).collect()
+    assert sorted((r["event_id"], r["invitee_email"]) for r in calls) == [("", "N/A"), ("u1", "N/A"), ("u2", "e@x")]
