@@ -15,15 +15,10 @@ import json
 from collections.abc import Iterable
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
-#: The split pattern of byte-level BPE.
-SPLIT = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-#: Words and pieces remembered before starting anew.
-REMEMBER = 500_000
+#: Words remembered; beyond that, only those of the latest texts are kept.
+REMEMBER = 1_000_000
 ID_BYTES = 4
 
 
@@ -48,7 +43,6 @@ class TextEncoder:
         )
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
@@ -75,24 +69,20 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Stores the ids of ``words``, each taken with the space before it."""
-        if len(self.words) > REMEMBER or len(self.pieces) > REMEMBER:
-            self.words, self.pieces = {}, {}
-        cuts = [(w, SPLIT.findall(f" {w}")) for w in words.difference(self.words)]
-        new = {p for _, ps in cuts for p in ps}.difference(self.pieces)
-        lines = [p for p in new if not p[-1].isspace()]
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > REMEMBER:
+            self.words = {w: self.words[w] for w in words.intersection(self.words)}
+        lines = [w for w in new if w.split() == [w]]
         if lines:
-            # One call for all: a line feed before a piece is always a token of its own.
+            # One call for all: a line feed before a space and a word is always a token of its own.
             ids = _as_bytes(
-                self.tokenizer.encode("\n" + "\n".join(lines), add_special_tokens=False).ids
+                self.tokenizer.encode("\n " + "\n ".join(lines), add_special_tokens=False).ids
             )
             starts = np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_feed) * ID_BYTES
-            ends = [*starts[1:].tolist(), len(ids)]
-            for piece, start, end in zip(lines, starts.tolist(), ends, strict=True):
-                self.pieces[piece] = ids[start + ID_BYTES : end]
-        for piece in new.difference(lines):
-            self.pieces[piece] = self._plain(piece)
-        for word, ps in cuts:
-            self.words[word] = b"".join(map(self.pieces.__getitem__, ps))
+            begin, end = (starts + ID_BYTES).tolist(), [*starts[1:].tolist(), len(ids)]
+            self.words.update(zip(lines, map(ids.__getitem__, map(slice, begin, end)), strict=True))
+        for word in new.difference(lines):
+            self.words[word] = self._plain(f" {word}")
 
 
 @functools.cache

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablefare.llm import decontamination, language, near_duplicates, packing, repeated_text, token_files
+from tablefare.llm.tokens import TextEncoder
 from tablefare.sources.workspace import fresh_dir
 
 WORDS = "of the and river stone light müller café under over bridge window garden north seven ".split()
@@ -66,6 +67,15 @@ def test_token_files_round_trip(spark, docs, texts, id_bytes):
     assert keys == sorted(keys)
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(texts):
+    # Made-up texts with white space in every place.
+    odd = ["\n", " \n ", "a\nb c", "x \n y\n\nz ", "it's  two", "a\tb c", "ab \r\n cd", "a\x85d e", "end.\n"]
+    encoder, plain = TextEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    whole = [text for _, text in texts if text is not None] + odd
+    for text, ids in zip(whole, encoder.encode(whole), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece_once(docs, texts):
     pieces = packing.pack(packing.cut_documents(docs, TOKENIZER, capacity=128), capacity=128)
     rows = pieces.orderBy("sequence_id", "offset").collect()
