@@ -20,7 +20,7 @@ from tablefare.functions.cleansing import (
     to_boolean,
     utc_date,
 )
-from tablefare.operators import bookings, marts, model, quality, reports, scoring, silver, timeseries
+from tablefare.operators import behaviour, bookings, marts, model, quality, reports, scoring, silver, timeseries
 from tablefare.plans import booking_feed, deliveries, nightly, report_pages
 from tablefare.plans.warehouse import Warehouse
 from tablefare.schemas import (
@@ -580,6 +580,36 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- behaviour ------------------------------------------------------------------------------
+
+
+def menu_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items ordered together, and how much more often than by chance."""
+    return behaviour.menu_item_pairs(Warehouse(spark, root).order_items.silver)
+
+
+def promotion_performance(spark: SparkSession, root: str) -> DataFrame:
+    """What each promotion costs and brings in."""
+    w = Warehouse(spark, root)
+    found = behaviour.promotion_performance(w.item_options.silver, w.order_items.silver, w.fact_order)
+    return _money(found, "discount_amount", "net_revenue")
+
+
+def store_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Typical demand of every restaurant by weekday and hour."""
+    return _money(behaviour.store_hourly_demand(Warehouse(spark, root).priced_lines), "net_revenue")
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Returning customers and their revenue per month of first order and month since."""
+    return _money(behaviour.cohort_retention(Warehouse(spark, root).fact_order), "net_revenue")
+
+
+def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which behaviours go before churn."""
+    return behaviour.churn_drivers(Warehouse(spark, root).fact_order.checkpoint())
+
+
 # --- booking feed ---------------------------------------------------------------------------
 
 

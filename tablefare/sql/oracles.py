@@ -630,3 +630,52 @@ ORACLES["event_type_completion"] = ORACLES["upsert_scheduled_events"].replace(
     FROM ev GROUP BY event_type"""
 
 ORACLES["incremental_customer_daily"] = ORACLES["fact_customer_daily"]
+
+ORACLES.update({
+    "menu_item_pairs": SILVER + """, named AS (SELECT DISTINCT order_id, item_name FROM silver_items
+          WHERE item_name IS NOT NULL),
+        single AS (SELECT item_name, count(*) AS n FROM named GROUP BY item_name),
+        pairs AS (SELECT a.item_name AS item_a, b.item_name AS item_b, count(*) AS both_n
+          FROM named a JOIN named b ON a.order_id = b.order_id AND a.item_name < b.item_name GROUP BY ALL)
+        SELECT item_a, item_b, both_n, x.n, y.n,
+          CAST(both_n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM silver_items) / (x.n * y.n)
+        FROM pairs JOIN single x ON x.item_name = item_a JOIN single y ON y.item_name = item_b""",
+    "promotion_performance": BASE + f""", used AS (SELECT o.* FROM silver_options o
+          JOIN silver_items i USING (order_id, lineitem_id) WHERE option_price < 0 AND option_quantity > 0),
+        given AS (SELECT option_name, sum(-option_price * option_quantity) AS discount FROM used GROUP BY ALL),
+        per AS (SELECT option_name, count(*) AS n, count(DISTINCT user_id) AS users, sum(net_revenue) AS net
+          FROM (SELECT DISTINCT option_name, order_id FROM used) JOIN orders USING (order_id) GROUP BY ALL)
+        SELECT option_name, discount, n, users, net, {_round_up('net', 'n', 2)} FROM given JOIN per USING (option_name)""",
+    "store_hourly_demand": BASE + f""", span AS (SELECT restaurant_id,
+          unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS d FROM lines GROUP BY restaurant_id),
+        open_days AS (SELECT restaurant_id, dayname(d) AS day_of_week, count(*) AS days FROM span GROUP BY ALL),
+        demand AS (SELECT restaurant_id, dayname(order_date) AS day_of_week,
+          CAST(hour(creation_time_utc) AS INTEGER) AS order_hour, count(DISTINCT order_id) AS n,
+          sum(item_quantity) AS items, sum(net_revenue) AS net FROM lines GROUP BY ALL)
+        SELECT restaurant_id, day_of_week, order_hour, n, items, net, days, {_round_up('n', 'days', 2)}
+        FROM demand JOIN open_days USING (restaurant_id, day_of_week)""",
+    "cohort_retention": BASE + f""", born AS (SELECT user_id, date_trunc('month', min(order_date)) AS cohort
+          FROM orders GROUP BY user_id),
+        size AS (SELECT cohort, count(*) AS customers FROM born GROUP BY cohort),
+        grid AS (SELECT cohort, customers, CAST(unnest(generate_series(cohort,
+          (SELECT date_trunc('month', max(order_date)) FROM orders), INTERVAL 1 MONTH)) AS DATE) AS m FROM size),
+        seen AS (SELECT cohort, date_trunc('month', order_date) AS m, count(DISTINCT user_id) AS active,
+          sum(net_revenue) AS net FROM orders JOIN born USING (user_id) GROUP BY ALL)
+        SELECT CAST(cohort AS DATE), CAST(date_diff('month', cohort, m) AS INTEGER), customers,
+          coalesce(active, 0), {_round_up('coalesce(active, 0)', 'customers', 1, 100)}, coalesce(net, 0)
+        FROM grid LEFT JOIN seen USING (cohort, m)""",
+    "churn_drivers": BASE + f""", cut AS (SELECT max(order_date) - 46 AS d FROM orders),
+        people AS (SELECT user_id, max(order_date) FILTER (order_date > d) IS NULL AS churned,
+            d - max(order_date) FILTER (order_date <= d) AS idle,
+            (max(order_date) FILTER (order_date <= d) - min(order_date)) /
+              nullif(count(DISTINCT order_date) FILTER (order_date <= d) - 1, 0) AS pace,
+            coalesce(sum(net_revenue) FILTER (d - order_date BETWEEN 0 AND 180), 0) AS recent,
+            coalesce(sum(net_revenue) FILTER (d - order_date BETWEEN 181 AND 360), 0) AS prior
+          FROM orders, cut GROUP BY user_id, d),
+        long AS (SELECT churned, unnest(['days_since_last_order', 'order_interval', 'spend_change_pct']) AS metric,
+            unnest([CAST(idle AS DOUBLE), pace,
+              CASE WHEN prior > 0 THEN {_round_up('recent - prior', 'prior', 1, 100)} END]) AS v
+          FROM people WHERE idle <= 45)
+        SELECT metric, count(v), count(v) FILTER (churned), avg(v) FILTER (churned), avg(v) FILTER (NOT churned),
+          corr(v, CAST(churned AS INTEGER)) FILTER (v IS NOT NULL) FROM long GROUP BY metric""",
+})

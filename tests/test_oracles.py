@@ -10,7 +10,8 @@ from tablefare.sql.oracles import ORACLES
 
 SMALL = sorted(ORACLES)
 DIRTY = ["cleanse_order_items", "cleanse_item_options", "cleanse_calendar", "fact_order",
-         "location_performance", "customer_snapshot_as_of"]
+         "location_performance", "customer_snapshot_as_of", "menu_item_pairs", "promotion_performance",
+         "store_hourly_demand", "cohort_retention", "churn_drivers"]
 
 
 @pytest.mark.parametrize("name", SMALL)
