@@ -21,9 +21,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies.
+
+    Rows are told apart by a number of their own, since ids can be missing or repeated.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    kept = classes.where("kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

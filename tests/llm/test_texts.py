@@ -10,8 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablefare.llm import decontamination, language, near_duplicates, packing, repeated_text, token_files
 from tablefare.llm.tokens import TextEncoder
 from tablefare.sources.workspace import fresh_dir
@@ -178,3 +180,13 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert decontamination.find_test_items(none, items).count() == 0
     assert decontamination.find_test_items(docs, items.where("false")).count() == 0
+
+
+def test_documents_loaded_twice_stay_once(spark):
+    # Made-up texts, long enough to be cut as repeats where two copies stay.
+    rng = random.Random(9)
+    one, two, three, four = (" ".join(_words(rng, 80)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, three), (2, four), (3, four)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    left = corpus_pipeline.without_repeats(spark, kept.withColumn("n_chars", F.length("text")), "")
+    assert sorted(r.text for r in left.collect()) == sorted([one, two, three, four])
