@@ -79,11 +79,19 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return mix(key).view(np.int64)
 
 
+def _words(text: str) -> np.ndarray:
+    """The hashes of the words of ``text``; signs without any word count as one."""
+    words = word_hashes(text)
+    if not len(words) and (signs := text.strip()):
+        words = np.frombuffer(hashlib.md5(signs.encode("utf-8", "replace")).digest(), "<u8", 1)
+    return words
+
+
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for key, text in batch.itertuples(index=False):
-            words = word_hashes(text)
+            words = _words(text)
             if len(words):
                 keys = band_keys(signature(counted(run_hashes(words, WORDS))))
                 rows.append((key, hashlib.md5(words.tobytes()).digest(), keys))
@@ -93,7 +101,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         units = [
-            np.sort(counted(run_hashes(word_hashes(t), WORDS)).astype(np.uint32)).tobytes()
+            np.sort(counted(run_hashes(_words(t), WORDS)).astype(np.uint32)).tobytes()
             for t in batch["text"]
         ]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "units": units})
@@ -118,9 +126,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents whose texts are alike in 0.8 or more of their weighted five-word
     runs are linked, and a class is all that links reach; ``class_id`` is its
     smallest doc_id, and that document is ``kept``. Case and punctuation do not
-    count. Texts of fewer than five words are alike if all words are. Documents
-    without text, words or doc_id stand alone (a null class_id if they lack an
-    id). Rows that share a doc_id count as one document.
+    count. Texts of fewer than five words are alike if all words are, and texts
+    of signs alone if they are equal. Documents without text or doc_id stand
+    alone (a null class_id if they lack an id). Rows that share a doc_id count as
+    one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     usable = docs.where("doc_id is not null and text is not null")

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 import numpy as np
 
-#: Bytes hashed at once; texts are cut between words.
+#: Characters hashed at once; texts are cut between words.
 CHUNK = 1_000_000
 _RNG = np.random.default_rng(20240229)
-#: A number for every byte; bytes of words are ASCII letters, digits and all of non-ASCII text.
-_VALUES = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+#: A number for every character.
+_VALUES = _RNG.integers(0, 2**63, sys.maxunicode + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Blocks of scripts written without spaces, by first and last character: Thai and Lao, Burmese,
+#: Khmer, Tai, Balinese, kana and Chinese characters, Yi, Javanese, Tangut and rarer Chinese characters.
+_UNSPACED = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
+    (0x1B00, 0x1B7F), (0x3000, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF),
+    (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF),
+    (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF),
+]
+#: Letters, marks and digits are part of a word, or a word each in those scripts; others part words.
+_PART, _WHOLE = 1, 2
+_KIND = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(sys.maxunicode + 1)], np.uint8)
+for _first, _last in _UNSPACED:
+    _KIND[_first : _last + 1] *= _WHOLE
 _BASE = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
 
@@ -32,13 +47,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash for each word of ``text`` in order, blind to case and punctuation."""
-    data, found, at = text.lower().encode("utf-8", "replace"), [], 0
-    while at < len(data):
-        end = min(len(data), at + CHUNK)
-        while end < len(data) and _IN_WORD[data[end]]:
+    """A 64-bit hash for each word of ``text`` in order, blind to case and punctuation.
+
+    In scripts written without spaces each character counts as a word.
+    """
+    text, found, at = text.lower(), [], 0
+    while at < len(text):
+        end = min(len(text), at + CHUNK)
+        while end < len(text) and _KIND[ord(text[end])] == _PART:
             end += 1
-        found.append(_hashes(np.frombuffer(data, np.uint8, end - at, at)))
+        found.append(_hashes(np.frombuffer(text[at:end].encode("utf-32-le", "replace"), "<u4")))
         at = end
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
@@ -48,8 +66,11 @@ def _hashes(x: np.ndarray) -> np.ndarray:
     if len(x) > len(_UP):
         _UP = _powers(_BASE, 2 * len(x))
         _DOWN = _powers(pow(_BASE, -1, 2**64), 2 * len(x))
-    edge = np.flatnonzero(np.diff(_IN_WORD[x], prepend=False, append=False))
-    start, end = edge[::2], edge[1::2]
+    kind = _KIND[x]
+    part = kind == _PART
+    joined = part[1:] & part[:-1]
+    start = np.flatnonzero((kind > 0) & ~np.r_[False, joined])
+    end = np.flatnonzero((kind > 0) & ~np.r_[joined, False]) + 1
     total = np.zeros(len(x) + 1, np.uint64)
     np.cumsum(_VALUES[x] * _UP[: len(x)], out=total[1:])
     return mix((total[end] - total[start]) * _DOWN[start])

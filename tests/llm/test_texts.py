@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablefare.llm import decontamination, language, near_duplicates, packing, repeated_text, token_files
+from tablefare.llm.shingles import word_hashes
 from tablefare.llm.tokens import TextEncoder
 from tablefare.sources.workspace import fresh_dir
 
@@ -190,3 +191,27 @@ def test_documents_loaded_twice_stay_once(spark):
     kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     left = corpus_pipeline.without_repeats(spark, kept.withColumn("n_chars", F.length("text")), "")
     assert sorted(r.text for r in left.collect()) == sorted([one, two, three, four])
+
+
+def test_words_of_any_script():
+    def same(a: str, b: str) -> bool:
+        return np.array_equal(word_hashes(a), word_hashes(b))
+
+    assert same("“Über” — the river’s end…", "über the river s end")
+    assert same("今日はいい天気。", "今 日 は い い 天 気") and len(word_hashes("今日はいい天気。")) == 7
+    assert same("Python3入門2版", "python3 入 門 2 版")
+    assert len(word_hashes("नमस्ते दुनिया")) == 2 and len(word_hashes("ภาษาไทย")) == 7
+
+
+def test_copies_in_text_without_spaces_are_found(spark):
+    # Made-up texts of random Chinese characters.
+    rng = random.Random(6)
+    item, before, after = ("".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(n)) for n in (40, 200, 300))
+    dashes = "—" * 100
+    rows = [(1, before + item + after), (2, before + item + after[:150] + "的" + after[151:]), (3, after), (4, dashes), (5, dashes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_test_items(docs, items).collect()
+    assert {(r.doc_id, r.similarity) for r in found} == {(1, 1.0), (2, 1.0)}
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert classes == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
