@@ -1,8 +1,8 @@
 """Rebuilds conversations from messages that quote each other.
 
 A mail reply repeats what it answers behind ``>`` signs, one more for every
-level. Each quoted line is a passage: it is normalised, hashed and joined to the
-message that wrote it first. The message that most of the outermost quotation
+level. Each quoted line is a passage: it is normalised, hashed and traced to the
+latest message before the quotation that wrote it. The message that most of the outermost quotation
 comes from is the one replied to. Following these links up gives each message
 its conversation; quotations and the lines that announce them are then dropped.
 
@@ -11,9 +11,11 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefare.llm.storage import stored
+
 QUOTE_SIGNS = r"^\s*((?:>\s?)+)"
 #: A line that announces a quotation.
 ANNOUNCEMENT = r"(?i)^\s*(on|am|le|el)\b.{0,200}\b(wrote|schrieb|écrit|escribió)\b.{0,80}:\s*$"
@@ -39,6 +41,34 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(text, r"\r\n|\r|\n"), line)
 
 
+def _traced(lines: DataFrame) -> DataFrame:
+    """The quotations among ``lines`` with their ``writer``: at and message_id, null if unknown.
+
+    ``lines`` have passage, at, writes, message_id, level and size. Sorted by passage
+    and time they are cut into blocks of like size, so a common line is spread over
+    many tasks. Writers are looked up within a block; what a passage brings along from
+    earlier blocks matters only for the few passages that reach across a border.
+    """
+    # At equal times quotations come first, so that they meet earlier writers alone.
+    ranged = lines.repartitionByRange("passage", "at", "writes", "message_id")
+    lines = stored(ranged.withColumn("block", F.spark_partition_id()), "passages")
+    writer = F.when(F.col("writes"), F.struct("at", "message_id"))
+    start = Window.unboundedPreceding
+
+    across = lines.groupBy("block").agg(F.max("passage").alias("passage")).select("passage").distinct()
+    latest = lines.join(F.broadcast(across), "passage", "left_semi").groupBy("passage", "block")
+    blocks = Window.partitionBy("passage").orderBy("block").rowsBetween(start, -1)
+    brought = latest.agg(F.max(writer).alias("latest")).select(
+        "passage", "block", F.max("latest").over(blocks).alias("brought")
+    )
+
+    before = Window.partitionBy("block", "passage").orderBy("at", "writes", "message_id").rowsBetween(start, -1)
+    found = lines.withColumn("writer", F.last(writer, ignorenulls=True).over(before)).where("not writes")
+    return found.join(F.broadcast(brought), ["passage", "block"], "left").select(
+        "message_id", "level", "size", F.coalesce("writer", "brought").alias("writer")
+    )
+
+
 def _climbed(replies: DataFrame) -> DataFrame:
     """Each message's topmost ancestor and its distance, doubling the distance every round."""
     reach = replies.checkpoint()
@@ -61,30 +91,38 @@ def conversations(messages: DataFrame) -> DataFrame:
     without quotations. Quotations are looked for within a ``thread``, which may be
     the same for all. A conversation is named after its first message; a message
     comes after the one it replies to. Messages that quote nothing known, or have
-    no id, text or time, start a conversation of their own. ``message_id`` is of
-    any orderable type; rows that share one are parts of one message.
+    no id, text or time, start a conversation of their own. Of several messages
+    that wrote a quoted line, the latest before the quotation counts. ``message_id``
+    is of any orderable type; rows that share one are parts of one message, sent at
+    the time of the first.
     """
     messages = messages.select("thread", "message_id", "sent_at", "text")
-    lines = messages.where("message_id is not null and sent_at is not null").select(
+    timed = messages.where("message_id is not null and sent_at is not null")
+    parts = timed.groupBy("message_id").agg(F.min("sent_at").alias("first"), F.count(F.lit(1)).alias("parts"))
+    # Stored, so that Spark knows how few they are.
+    parts = stored(parts.where("parts > 1").select("message_id", "first"), "message-parts")
+    lines = timed.select(
         "thread", "message_id", "sent_at", F.explode(quoted_lines(F.col("text"))).alias("part")
     )
     lines = lines.select("thread", "message_id", "sent_at", "part.*").where("passage is not null")
-    written = lines.where(~F.col("line").rlike(ANNOUNCEMENT) & (F.col("level") == 0))
-    first = F.min(F.struct("sent_at", "message_id")).alias("first")
-    # Stored, so that Spark can split a line that very many messages quote.
-    writers = written.groupBy("thread", "passage").agg(first).checkpoint()
-    quotes = lines.where("level > 0").alias("q").join(
-        writers.alias("w"),
-        F.col("q.thread").eqNullSafe(F.col("w.thread")) & (F.col("q.passage") == F.col("w.passage")),
+    lines = lines.where((F.col("level") > 0) | ~F.col("line").rlike(ANNOUNCEMENT)).select(
+        F.xxhash64("thread", "passage").alias("passage"),
+        "message_id",
+        "sent_at",
+        (F.col("level") == 0).alias("writes"),
+        "level",
+        "size",
     )
+    lines = lines.join(parts, "message_id", "left").withColumn("at", F.coalesce("first", "sent_at"))
     origins = (
-        quotes.where("first.sent_at < q.sent_at and first.message_id <> q.message_id")
-        .groupBy("q.message_id", "first")
+        _traced(lines.drop("first", "sent_at"))
+        .where("writer is not null")
+        .groupBy("message_id", "writer")
         .agg(F.min("level").alias("level"), F.sum("size").alias("size"))
     )
-    nearest = F.max(F.struct(-F.col("level"), "size", "first")).alias("best")
+    nearest = F.max(F.struct(-F.col("level"), "size", "writer")).alias("best")
     replies = origins.groupBy("message_id").agg(nearest).select(
-        "message_id", F.col("best.first.message_id").alias("reply_to")
+        "message_id", F.col("best.writer.message_id").alias("reply_to")
     )
     replies = replies.checkpoint()
     tops = _climbed(replies.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth")))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablefare.llm import quotations, similar_vectors, url_lists, warc
 from tablefare.llm.storage import open_folder
@@ -124,3 +126,25 @@ def test_quotations_rebuild_conversations(spark):
     order = [r.message_id for r in rows if r.conversation_id == "a"]
     assert order == ["a", "b", "c", "d"]
     assert quotations.conversations(table.where("false")).count() == 0
+
+
+def test_quotations_meet_the_latest_writer(spark):
+    # Made-up mail of few different lines; every mail quotes one line and writes another.
+    rng = random.Random(7)
+    lines = [f"Common line {i}" for i in range(4)]
+    mails = [("m000", 0, lines[0])]
+    for i in range(1, 300):
+        mails.append((f"m{i:03}", i // 2, f"> {rng.choice(lines)}\n{rng.choice(lines)}"))
+    mails += [("parts", 500, lines[1]), ("parts", 501, f"> {lines[1]}\nThe rest")]
+    want = {}
+    for name, at, text in mails:
+        wrote = [(t, k) for k, t, x in mails if t < min(at, 500) and text.startswith(f"> {x.split('\n')[-1]}")]
+        want[name] = max(wrote, default=(None, None))[1]
+    table = spark.createDataFrame(mails, "message_id string, sent_at long, text string").withColumn("thread", F.lit(None))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a line spans several blocks
+    try:
+        rows = quotations.conversations(table).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == len(mails)
+    assert {r.message_id: r.reply_to for r in rows} == want
