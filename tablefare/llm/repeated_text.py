@@ -176,7 +176,10 @@ def _meet(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
-    """Rows key, at: the positions in ``keyed`` (key, text) whose string stands elsewhere too."""
+    """The places in each text of ``keyed`` (key, text) whose string stands elsewhere too, as runs.
+
+    Returns key and places. Rows that share a key have equal texts, and each place is listed once.
+    """
     schema = "bucket long, name long, key long, at long"
     # Listed twice: that takes less than to store the runs, most of which are unique.
     all_runs = keyed.mapInPandas(_find_runs(length), schema)
@@ -209,7 +212,7 @@ def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
     )
     dealt = F.pmod(F.xxhash64("bucket"), F.lit(1 + amount // DEAL))
     single = spelled.groupBy(dealt.alias("deal")).applyInPandas(_meet, "key long, at long")
-    return whole.union(single)
+    return whole.union(single).groupBy("key").agg(F.collect_set("at").alias("places"))
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
@@ -228,8 +231,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = Fal
     # A document is known by a hash of its id and text; equal rows have equal results.
     key = F.xxhash64(*[c for c in ("doc_id", "text") if c in columns]).alias("__key")
     keyed = docs.where(F.octet_length("text") >= length).select(key.alias("key"), "text")
-    found = repeated_runs(keyed, length).groupBy(F.col("key").alias("__found"))
-    found = found.agg(F.collect_list("at").alias("__runs"))
+    found = repeated_runs(keyed, length).toDF("__found", "__runs")
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:

@@ -215,3 +215,10 @@ def test_copies_in_text_without_spaces_are_found(spark):
     assert {(r.doc_id, r.similarity) for r in found} == {(1, 1.0), (2, 1.0)}
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert classes == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+
+
+def test_places_of_equal_texts_are_listed_once(spark):
+    text = " ".join(_words(random.Random(2), 100))
+    keyed = spark.createDataFrame([(1, text)] * 50, "key long, text string").repartition(5)
+    (row,) = repeated_text.repeated_runs(keyed, 200).collect()
+    assert row.key == 1 and len(row.places) == len(set(row.places)) < len(text)
