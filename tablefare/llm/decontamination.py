@@ -1,8 +1,8 @@
 """Finds test items in training text, copied word for word or edited.
 
 Runs of three words are the seeds. How often each seed of a test item occurs in
-the corpus is counted first, and of every few neighbouring seeds of an item only
-the rarest is kept. A shared rare seed brings a stretch of training text and an
+the corpus is counted first. Seeds that never do are dropped, and of every few
+neighbouring ones that are left only the rarest is kept. A shared rare seed brings a stretch of training text and an
 item together, and a Smith-Waterman alignment of their words decides: it follows
 a copy through replaced, added and missing words.
 """
@@ -154,8 +154,9 @@ def find_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     seeds = parts.select("part", F.posexplode("seeds").alias("place", "seed"))
     counts = texts.select("text").mapInPandas(_count(_filter(seeds)), "seed long, times long")
     counts = counts.groupBy("seed").agg(F.sum("times").alias("times"))
-    counted = seeds.join(counts, "seed", "left").withColumn("times", F.coalesce("times", F.lit(0)))
-    near = Window.partitionBy("part").orderBy("place").rowsBetween(0, NEIGHBOURS - 1)
+    counted = seeds.join(counts, "seed")
+    # By place, not by row: a seed gives way only to one right beside it.
+    near = Window.partitionBy("part").orderBy("place").rangeBetween(0, NEIGHBOURS - 1)
     rarest = F.min(F.struct("times", "place", "seed")).over(near)["seed"]
     rare = stored(counted.select("part", rarest.alias("seed")).distinct(), "rare-seeds")
 

@@ -222,3 +222,12 @@ def test_places_of_equal_texts_are_listed_once(spark):
     keyed = spark.createDataFrame([(1, text)] * 50, "key long, text string").repartition(5)
     (row,) = repeated_text.repeated_runs(keyed, 200).collect()
     assert row.key == 1 and len(row.places) == len(set(row.places)) < len(text)
+
+
+def test_items_with_every_fourth_word_changed_are_found(spark):
+    words = _words(random.Random(12), 40)
+    edited = " ".join(w if i % 4 < 3 else f"other{i}" for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, edited)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    (row,) = decontamination.find_test_items(docs, items).collect()
+    assert 0.4 < row.similarity < 0.6
