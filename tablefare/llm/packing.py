@@ -102,17 +102,19 @@ def pack(
     of those names. The pieces are stored first, so that all groups see the same rows.
     A group holds about ``group_tokens`` ids and at most about ``group_rows`` pieces.
     """
-    pieces = pieces.drop("sequence_id", "offset").checkpoint()
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in pieces.dtypes)
+    # Numbered, so that equal pieces are dealt to all groups too.
+    pieces = pieces.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
     total = pieces.agg(F.sum("length").alias("ids"), F.count(F.lit(1)).alias("rows")).first()
     groups = 1 + max((total["ids"] or 0) // group_tokens, total["rows"] // group_rows)
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = place(group["length"].to_numpy(), capacity)
         first = int(group["__group"].iloc[0]) << 40
-        return group.drop(columns="__group").assign(sequence_id=sequence + first, offset=offset)
+        return group.drop(columns=["__row", "__group"]).assign(sequence_id=sequence + first, offset=offset)
 
-    dealt = F.pmod(F.xxhash64(*[c for c, kind in pieces.dtypes if kind != "binary"]), F.lit(groups))
-    schema = ", ".join(f"`{c}` {kind}" for c, kind in pieces.dtypes)
+    dealt = F.pmod(F.xxhash64("__row"), F.lit(groups))
     return (
         pieces.withColumn("__group", dealt)
         .groupBy("__group")

@@ -231,3 +231,11 @@ def test_items_with_every_fourth_word_changed_are_found(spark):
     items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
     (row,) = decontamination.find_test_items(docs, items).collect()
     assert 0.4 < row.similarity < 0.6
+
+
+def test_equal_pieces_are_dealt_to_all_groups(spark):
+    pieces = spark.createDataFrame([(None, 1)] * 2000, "doc_id long, length long")
+    packed = packing.pack(pieces, capacity=16, group_rows=200)
+    assert packed.columns == ["doc_id", "length", "sequence_id", "offset"]
+    groups = Counter(r.sequence_id >> 40 for r in packed.collect())
+    assert groups.total() == 2000 and max(groups.values()) < 400
