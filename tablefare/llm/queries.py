@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefare.llm import (
@@ -12,6 +12,7 @@ from tablefare.llm import (
     language,
     near_duplicates,
     packing,
+    personal_data,
     repeated_text,
     similar_vectors,
     token_files,
@@ -104,3 +105,26 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """
     files = warc.write_archives(read_table(spark, root, "pages"), fresh_dir(spark, "archives"))
     return warc.read_archives(files, with_payload=False).drop("url", "payload")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data stands in each document, as kind:start:end joined by commas.
+
+    Returns doc_id, the counts of the kinds that need no context, a checksum of their
+    spans and all ``spans``.
+    """
+    certain = [kind.name for kind in personal_data.CERTAIN]
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain],
+        F.sha2(places(of(*certain)), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
