@@ -17,6 +17,7 @@ from tablefare.llm import (
     similar_vectors,
     token_files,
     warc,
+    whitening,
 )
 from tablefare.sources.workspace import fresh_dir
 
@@ -128,3 +129,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(places(of(*certain)), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each embedding along the four main components, in standard deviations.
+
+    Returns vec_id, component, n, deviation (null beyond 64 bits), whitened, explained
+    and identity_error.
+    """
+    white = whitening.whiten(read_table(spark, root, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
