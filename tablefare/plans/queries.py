@@ -20,8 +20,19 @@ from tablefare.functions.cleansing import (
     to_boolean,
     utc_date,
 )
-from tablefare.operators import behaviour, bookings, marts, model, quality, reports, scoring, silver, timeseries
-from tablefare.plans import booking_feed, deliveries, nightly, report_pages
+from tablefare.operators import (
+    behaviour,
+    bookings,
+    forecasts,
+    marts,
+    model,
+    quality,
+    reports,
+    scoring,
+    silver,
+    timeseries,
+)
+from tablefare.plans import booking_feed, deliveries, line_history, nightly, report_pages
 from tablefare.plans.warehouse import Warehouse
 from tablefare.schemas import (
     DIM_CUSTOMER,
@@ -546,6 +557,14 @@ def store_partition_upsert(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.apply_deliveries(spark, later, run)
 
 
+def order_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every order line, from the first export through all later deliveries."""
+    path = fresh_dir(spark, "line-history")
+    line_history.start_history(Warehouse(spark, root).order_items.silver, path)
+    line_history.extend_history(spark, spark.read.parquet(f"{root}/order_item_deliveries.parquet"), path)
+    return line_history.line_versions(spark, path)
+
+
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue total and row count of every gold layer, checked against the line fact."""
     w = Warehouse(spark, root)
@@ -610,6 +629,25 @@ def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.churn_drivers(Warehouse(spark, root).fact_order.checkpoint())
 
 
+# --- forecasts ------------------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each active customer is to leave, as of the latest day whose outcome is known."""
+    return forecasts.predict_churn(forecasts.daily_orders(Warehouse(spark, root).fact_order))
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and net revenue expected of each customer over half a year, beside what happened."""
+    daily = forecasts.daily_orders(Warehouse(spark, root).fact_order)
+    return _money(forecasts.forecast_customer_value(daily), "actual_net_revenue")
+
+
+def store_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Items that each restaurant will sell per menu category and day of a week, beside what it sold."""
+    return forecasts.forecast_store_demand(Warehouse(spark, root).priced_lines)
+
+
 # --- booking feed ---------------------------------------------------------------------------
 
 
