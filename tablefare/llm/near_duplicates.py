@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ FIRST_BANDS = 4
 #: Rows of open buckets dealt to a task.
 DEAL = 10_000
 SIMILARITY = 0.8
+#: Texts turned into Python objects at once.
+TEXTS = 1000
+SIGNED = pa.schema({"doc_id": pa.int64(), "words": pa.binary(), "keys": pa.list_(pa.int64())})
+UNITS = pa.schema({"doc_id": pa.int64(), "units": pa.binary()})
 _COORDINATES = np.uint64(BANDS * ROWS)
 
 
@@ -87,24 +92,31 @@ def _words(text: str) -> np.ndarray:
     return words
 
 
-def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS).to_pandas()
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_slices(batches):
         rows = []
         for key, text in batch.itertuples(index=False):
             words = _words(text)
             if len(words):
                 keys = band_keys(signature(counted(run_hashes(words, WORDS))))
                 rows.append((key, hashlib.md5(words.tobytes()).digest(), keys))
-        yield pd.DataFrame(rows, columns=["doc_id", "words", "keys"])
+        yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=SIGNED.names), SIGNED, preserve_index=False)
 
 
-def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_slices(batches):
         units = [
             np.sort(counted(run_hashes(_words(t), WORDS)).astype(np.uint32)).tobytes()
             for t in batch["text"]
         ]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "units": units})
+        found = pd.DataFrame({"doc_id": batch["doc_id"], "units": units})
+        yield pa.RecordBatch.from_pandas(found, UNITS, preserve_index=False)
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +145,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     usable = docs.where("doc_id is not null and text is not null")
-    signed = usable.mapInPandas(_signed, "doc_id long, words binary, keys array<long>").checkpoint()
+    signed = usable.mapInArrow(_signed, "doc_id long, words binary, keys array<long>").checkpoint()
     # Equal texts have equal keys: one of them stands for all.
     texts = signed.groupBy("words").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     buckets = texts.select(F.posexplode("keys").alias("band", "key"), F.col("first").alias("member"))
@@ -143,7 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = buckets.select(F.col("member").alias("doc_id")).distinct()
     units = (
         usable.join(wanted, "doc_id", "left_semi")
-        .mapInPandas(_units, "doc_id long, units binary")
+        .mapInArrow(_units, "doc_id long, units binary")
         .dropDuplicates(["doc_id"])
         .checkpoint()
     )
