@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import functools
 import json
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import compress, count, islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered; beyond that, only those of the latest texts are kept.
-REMEMBER = 1_000_000
+#: Words remembered; beyond that, learning starts anew.
+REMEMBER = 600_000
 ID_BYTES = 4
 
 
@@ -42,10 +44,12 @@ class TextEncoder:
             and self.line_feed is not None
         )
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.words: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
+        if len(self.ids) > REMEMBER:
+            self._forget()
         # Cutting at single spaces is safe: the pattern always gives a space to
         # the word after it. Runs of spaces and special tokens take the whole text.
         split = [
@@ -54,35 +58,39 @@ class TextEncoder:
             else f" {t}".split(" ")[1:]
             for t in texts
         ]
-        self._learn(set().union(*(ws[1:] for ws in split if ws)))
+        numbers = [words and list(map(self.numbers.__getitem__, words[1:])) for words in split]
+        self._learn()
         out = []
-        for text, words in zip(texts, split, strict=True):
+        for text, words, known in zip(texts, split, numbers, strict=True):
             if words is None:
-                out.append(self._plain(text))
+                out.append(self._plain([text])[0])
             else:
-                head = self._plain(words[0]) if words[0] else b""
-                out.append(head + b"".join(map(self.words.__getitem__, words[1:])))
+                head = self._plain(words[:1])[0] if words[0] else b""
+                out.append(head + b"".join(map(self.ids.__getitem__, known)))
         return out
 
-    def _plain(self, text: str) -> bytes:
-        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _forget(self) -> None:
+        #: A new word gets the next number when it is looked up; ``ids`` are in order of these numbers.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids: list[bytes] = []
 
-    def _learn(self, words: set[str]) -> None:
-        """Stores the ids of ``words``, each taken with the space before it."""
-        new = words.difference(self.words)
-        if len(self.words) + len(new) > REMEMBER:
-            self.words = {w: self.words[w] for w in words.intersection(self.words)}
-        lines = [w for w in new if w.split() == [w]]
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [_as_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self) -> None:
+        """Stores the ids of all words looked up since the last time, each taken with the space before it."""
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.ids)))[::-1]
+        whole = [w.split() == [w] for w in new]
+        lines = list(compress(new, whole))
+        found = iter(())
         if lines:
-            # One call for all: a line feed before a space and a word is always a token of its own.
-            ids = _as_bytes(
-                self.tokenizer.encode("\n " + "\n ".join(lines), add_special_tokens=False).ids
-            )
+            # One text for all: a line feed before a space and a word is always a token of its own.
+            ids = self._plain(["\n " + "\n ".join(lines)])[0]
             starts = np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_feed) * ID_BYTES
             begin, end = (starts + ID_BYTES).tolist(), [*starts[1:].tolist(), len(ids)]
-            self.words.update(zip(lines, map(ids.__getitem__, map(slice, begin, end)), strict=True))
-        for word in new.difference(lines):
-            self.words[word] = self._plain(f" {word}")
+            found = map(ids.__getitem__, map(slice, begin, end))
+        others = iter(self._plain([f" {w}" for w, is_whole in zip(new, whole, strict=True) if not is_whole]))
+        self.ids += [next(found if is_whole else others) for is_whole in whole]
 
 
 @functools.cache
@@ -91,7 +99,7 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
-def in_groups(texts: list[str], most: int = 4_000_000) -> Iterable[tuple[int, int]]:
+def in_groups(texts: list[str], most: int = 1_000_000) -> Iterable[tuple[int, int]]:
     """Index ranges of ``texts`` of about ``most`` characters each, one text at least."""
     start = size = 0
     for i, text in enumerate(texts):
