@@ -126,7 +126,8 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                 )
 
     out = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    rows = shards.repartition("shard").mapInPandas(read, out)
+    # A number of its own, since Spark would merge so few small rows into one task.
+    rows = shards.repartition(max(1, shards.count()), "shard").mapInPandas(read, out)
     return rows.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 

@@ -37,8 +37,11 @@ _NAME = "urn:page:"
 def train_dictionary(pages: DataFrame, samples: int = 400, size: int = 2**16) -> bytes:
     """A compression dictionary from the starts of at most ``samples`` pages."""
     order = F.xxhash64("page_id", "url")
-    rows = pages.where("length(html) > 0").orderBy(order, "page_id").limit(samples)
-    texts = [r[0].encode() for r in rows.select(F.substring("html", 1, 20_000)).collect()]
+    # Cut before sorting: every task sends its first rows to the driver.
+    starts = pages.where("length(html) > 0").select(
+        order.alias("order"), "page_id", F.substring("html", 1, 20_000).alias("start")
+    )
+    texts = [r["start"].encode() for r in starts.orderBy("order", "page_id").limit(samples).collect()]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too little text to learn from
@@ -203,7 +206,8 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                     raise ValueError(f"{file.file} holds {seen} records, not {file.records}")
                 yield _frame(rows, names)
 
-    return files.repartition("file").mapInPandas(read, RECORDS)
+    # A number of its own, since Spark would merge so few small rows into one task.
+    return files.repartition(max(1, files.count()), "file").mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
