@@ -41,16 +41,21 @@ def menu_item_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def promotion_performance(options: DataFrame, lines: DataFrame, fact_order: DataFrame) -> DataFrame:
-    """Per promotion (an option that lowers the price): discount given, and the orders that used it.
-
-    An order counts once per promotion, with the revenue of all its lines.
-    """
+def orders_per_promotion(options: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders that used each promotion (an option that lowers the price), each once, with its discount."""
     used = options.where((c("option_price") < 0) & (c("option_quantity") > 0))
     used = used.join(lines.select("order_id", "lineitem_id"), ["order_id", "lineitem_id"], "left_semi")
-    per_order = used.groupBy("option_name", "order_id").agg(
+    return used.groupBy("option_name", "order_id").agg(
         F.sum(-c("option_price") * c("option_quantity")).alias("discount")
     )
+
+
+def promotion_performance(options: DataFrame, lines: DataFrame, fact_order: DataFrame) -> DataFrame:
+    """Per promotion: discount given, and the orders that used it.
+
+    An order counts once per promotion, with the revenue of all its lines.
+    """
+    per_order = orders_per_promotion(options, lines)
     orders = fact_order.select("order_id", "user_id", "net_revenue")
     per_promotion = per_order.join(orders, "order_id").groupBy("option_name").agg(
         F.sum("discount").alias("discount_amount"),

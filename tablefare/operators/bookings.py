@@ -35,13 +35,14 @@ CALL_COLUMNS = ("event_id", "event_type", "start_time", "end_time", "status", "i
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one well-formed JSON object and nothing else.
+    """Whether ``text`` is one well-formed JSON object and nothing else; names may repeat.
 
     JSON parsers stop after the first value, so text behind it goes unnoticed. As
     the only element of a list and as the value of a field, such text breaks one of the two.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "map<string,map<string,string>>", strict)
     return text.rlike(r"^\s*\{") & listed.isNotNull() & field.isNotNull()
 
 

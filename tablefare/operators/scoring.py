@@ -81,15 +81,6 @@ def build_fact_customer_daily_exact(
     return add_tiers(metrics, params)
 
 
-def latest_rows(snapshot: DataFrame) -> DataFrame:
-    """Each user's row with the greatest snapshot_date (an aggregation, combinable map-side)."""
-    cols = [x for x in snapshot.columns if x != "user_id"]
-    picked = snapshot.groupBy("user_id").agg(
-        F.max_by(F.struct(*cols), c("snapshot_date")).alias("_r")
-    )
-    return picked.select("user_id", *[c(f"_r.{x}").alias(x) for x in cols])
-
-
 def customer_metrics_as_of(
     fact_order: DataFrame,
     as_of: dt.date | None = None,

@@ -24,6 +24,7 @@ from tablefare.operators import (
     behaviour,
     bookings,
     forecasts,
+    insights,
     marts,
     model,
     quality,
@@ -426,9 +427,8 @@ def fact_customer_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's newest row of the daily snapshot."""
-    # Every customer's series ends on the as-of date, so only that date needs tiers.
-    latest = scoring.add_tiers(scoring.latest_rows(_metrics(spark, root)))
-    return model.publish(latest, FACT_CUSTOMER_DAILY)
+    # Every customer's series ends on the as-of date, so only that date is built.
+    return model.publish(Warehouse(spark, root).latest_snapshot, FACT_CUSTOMER_DAILY)
 
 
 def customer_snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -629,6 +629,32 @@ def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.churn_drivers(Warehouse(spark, root).fact_order.checkpoint())
 
 
+# --- planning -------------------------------------------------------------------------------
+
+
+def monthly_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales by restaurant and category with totals at every level, beside the year before."""
+    return _money(insights.monthly_sales(Warehouse(spark, root).priced_lines), "net_revenue")
+
+
+def location_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which metrics set top restaurants apart."""
+    orders = Warehouse(spark, root).fact_order.checkpoint()
+    return insights.location_drivers(orders, marts.build_location_performance(orders))
+
+
+def promotion_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What buyers of each promotion spend afterwards, beside similar orders at full price."""
+    w = Warehouse(spark, root)
+    return insights.promotion_effect(w.item_options.silver, w.order_items.silver, w.fact_order.checkpoint())
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Customer groups that emerge from spending, orders, recency and loyalty together."""
+    w = Warehouse(spark, root)
+    return _money(insights.customer_clusters(w.latest_metrics, w.dim_customer), "clv_to_date")
+
+
 # --- forecasts ------------------------------------------------------------------------------
 
 

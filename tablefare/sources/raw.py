@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def scan_raw_csv(
         .option("nullValue", null_value)
         .option("encoding", "UTF-8")
     )
-    files = spark.read.text(path).inputFiles()
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]  # listed as URLs
     with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
         headers = list(pool.map(lambda file: tuple(reader.csv(file).columns), files))
     by_header: dict[tuple[str, ...], list[str]] = {}

@@ -629,8 +629,6 @@ ORACLES["event_type_completion"] = ORACLES["upsert_scheduled_events"].replace(
     {_round_even("count(*) FILTER (WHERE status = 'completed')", 'count(*)', 2, 100)} AS completion_pct
     FROM ev GROUP BY event_type"""
 
-ORACLES["incremental_customer_daily"] = ORACLES["fact_customer_daily"]
-
 ORACLES.update({
     "menu_item_pairs": SILVER + """, named AS (SELECT DISTINCT order_id, item_name FROM silver_items
           WHERE item_name IS NOT NULL),
@@ -678,4 +676,38 @@ ORACLES.update({
           FROM people WHERE idle <= 45)
         SELECT metric, count(v), count(v) FILTER (churned), avg(v) FILTER (churned), avg(v) FILTER (NOT churned),
           corr(v, CAST(churned AS INTEGER)) FILTER (v IS NOT NULL) FROM long GROUP BY metric""",
+    "monthly_sales_rollup": BASE + f""", sales AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m,
+          restaurant_id, item_category, sum(net_revenue) AS net, sum(item_quantity) AS items,
+          count(DISTINCT order_id) AS n FROM lines
+          GROUP BY GROUPING SETS ((m, restaurant_id, item_category), (m, restaurant_id), (m, item_category), (m)))
+        SELECT a.m, a.restaurant_id, a.item_category, a.net, a.items, a.n,
+          CASE WHEN b.net > 0 THEN {_round_up('(a.net - b.net)', 'b.net', 1, 100)} END
+        FROM sales a LEFT JOIN sales b ON b.m = a.m - INTERVAL 1 YEAR
+          AND b.restaurant_id IS NOT DISTINCT FROM a.restaurant_id
+          AND b.item_category IS NOT DISTINCT FROM a.item_category""",
+    "location_drivers": BASE + f""", visits AS (SELECT restaurant_id, user_id, count(*) AS n FROM orders GROUP BY ALL),
+        loyal AS (SELECT restaurant_id, 100.0 * count(*) FILTER (n > 1) / count(*) AS again FROM visits GROUP BY ALL),
+        per AS (SELECT restaurant_id, CAST(sum(net_revenue) AS DOUBLE) AS net,
+          {_round_up('sum(net_revenue)', 'count(*)', 2)} AS value,
+          {_round_up('count(*)', 'count(DISTINCT order_date)', 2)} AS pace,
+          count(DISTINCT order_date) AS days, count(DISTINCT user_id) AS users, avg(item_quantity) AS items,
+          100.0 * count(*) FILTER (is_loyalty) / count(*) AS members,
+          100.0 * count(*) FILTER (has_discount) / count(*) AS discounts FROM orders GROUP BY ALL),
+        ranked AS (SELECT *, percent_rank() OVER (ORDER BY net DESC) <= 0.2 AS top FROM per JOIN loyal USING (restaurant_id)),
+        long AS (SELECT top, net, unnest(['avg_order_value', 'avg_orders_per_day', 'active_days', 'customer_count',
+            'items_per_order', 'repeat_customer_pct', 'loyalty_order_pct', 'discount_order_pct']) AS metric,
+          unnest([CAST(value AS DOUBLE), pace, days, users, items, again, members, discounts]) AS v FROM ranked)
+        SELECT metric, avg(v) FILTER (top), avg(v) FILTER (NOT top), corr(v, net) FROM long GROUP BY metric""",
+    "promotion_effect": BASE + """, counting AS (SELECT o.*, date_trunc('month', order_date) AS m,
+          (SELECT count(*) FROM orders p WHERE p.user_id = o.user_id
+            AND p.order_date BETWEEN o.order_date - 181 AND o.order_date - 1) AS earlier,
+          (SELECT coalesce(sum(net_revenue), 0) FROM orders p WHERE p.user_id = o.user_id
+            AND p.order_date BETWEEN o.order_date + 1 AND o.order_date + 45) AS later
+          FROM orders o WHERE order_date <= (SELECT max(order_date) - 45 FROM orders)),
+        alike AS (SELECT m, is_loyalty, earlier, avg(later) AS expected FROM counting WHERE NOT has_discount GROUP BY ALL),
+        used AS (SELECT DISTINCT option_name, order_id FROM silver_options o JOIN silver_items i USING (order_id, lineitem_id)
+          WHERE option_price < 0 AND option_quantity > 0)
+        SELECT option_name, count(*), count(expected), avg(later) FILTER (expected IS NOT NULL), avg(expected),
+          avg(later) FILTER (expected IS NOT NULL) - avg(expected)
+        FROM used JOIN counting USING (order_id) LEFT JOIN alike USING (m, is_loyalty, earlier) GROUP BY option_name""",
 })

@@ -101,3 +101,12 @@ def test_one_odd_field_does_not_void_its_page(spark):
     user = listing.withColumns({"endpoint": F.lit("users/me"), "body": F.lit('{"resource":{"current_organization":"o"}}')})
     calls = bookings.flatten_all_runs(pages.union(listing).union(user)).collect()
     assert sorted((r["event_id"], r["invitee_email"]) for r in calls) == [("", "N/A"), ("u1", "N/A"), ("u2", "e@x")]
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    # Bodies made up for the test; the later ones are damaged on purpose.
+    good = ['{}', ' {"collection":[],"a":1,"a":2} ', '{"a":{"b":[1,{"c":null}],"b":"x"}}']
+    bad = ['{"a":1', '{"a":1}x', '{} , {}', '{}} , {"x": {}', "{'a':1}", '{"a":NaN}', "[]", "1", "", "{}], [{}", None]
+    table = spark.createDataFrame([(text,) for text in good + bad], "body string")
+    found = table.select(bookings.is_json_object(table.body)).collect()
+    assert [bool(r[0]) for r in found] == [True] * len(good) + [False] * len(bad)

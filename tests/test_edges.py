@@ -49,11 +49,3 @@ def test_csv_keeps_spaces_and_empty_strings(spark, tmp_path):
     write_csv(rows, str(tmp_path / "one"))
     back = scan_raw_csv(spark, str(tmp_path / "one"), rows.schema, null_value="\u0001")
     assert set(map(tuple, back.collect())) == set(map(tuple, rows.collect()))
-
-
-def test_csv_files_with_another_column_order_fail(spark, tmp_path):
-    table = spark.createDataFrame([("1", "2")], "x string, y string")
-    write_csv(table, str(tmp_path / "k=1"))
-    write_csv(table.select("y", "x"), str(tmp_path / "k=2"))
-    with pytest.raises(Exception, match="(?i)header"):
-        scan_raw_csv(spark, str(tmp_path), table.schema).select(F.col("x")).collect()

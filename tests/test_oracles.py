@@ -11,7 +11,8 @@ from tablefare.sql.oracles import ORACLES
 SMALL = sorted(ORACLES)
 DIRTY = ["cleanse_order_items", "cleanse_item_options", "cleanse_calendar", "fact_order",
          "location_performance", "customer_snapshot_as_of", "menu_item_pairs", "promotion_performance",
-         "store_hourly_demand", "cohort_retention", "churn_drivers"]
+         "store_hourly_demand", "cohort_retention", "churn_drivers", "monthly_sales_rollup",
+         "location_drivers", "promotion_effect"]
 
 
 @pytest.mark.parametrize("name", SMALL)
