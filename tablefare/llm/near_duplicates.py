@@ -35,12 +35,13 @@ BANDS, ROWS = 32, 6
 #: Bands that are compared first.
 FIRST_BANDS = 4
 #: Rows of open buckets dealt to a task.
-DEAL = 10_000
+DEAL = 2000
 SIMILARITY = 0.8
-#: Texts turned into Python objects at once.
+#: Texts, or pairs of them, turned into Python objects at once.
 TEXTS = 1000
 SIGNED = pa.schema({"doc_id": pa.int64(), "words": pa.binary(), "keys": pa.list_(pa.int64())})
 UNITS = pa.schema({"doc_id": pa.int64(), "units": pa.binary()})
+LINKS = pa.schema({"low": pa.int64(), "high": pa.int64()})
 _COORDINATES = np.uint64(BANDS * ROWS)
 
 
@@ -119,9 +120,9 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pandas(found, UNITS, preserve_index=False)
 
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the pairs whose whole texts are similar enough."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         keep = []
         for a, b in zip(batch["units_low"], batch["units_high"], strict=True):
             a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
@@ -129,7 +130,8 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)):
                 shared = len(np.intersect1d(a, b))
             keep.append(shared >= SIMILARITY * (len(a) + len(b) - shared))
-        yield batch.loc[np.array(keep, bool), ["low", "high"]]
+        similar = batch.loc[np.array(keep, bool), LINKS.names]
+        yield pa.RecordBatch.from_pandas(similar, LINKS, preserve_index=False)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -231,4 +233,4 @@ def _compare(pairs: DataFrame, units: DataFrame) -> DataFrame:
     low = units.select(F.col("doc_id").alias("low"), F.col("units").alias("units_low"))
     high = units.select(F.col("doc_id").alias("high"), F.col("units").alias("units_high"))
     both = pairs.join(low, "low").join(high, "high").select("low", "high", "units_low", "units_high")
-    return both.mapInPandas(_similar, "low long, high long")
+    return both.mapInArrow(_similar, "low long, high long")
