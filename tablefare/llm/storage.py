@@ -43,5 +43,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     nothing but its own tasks.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # texts take much less room than by default
     return df.sparkSession.read.schema(df.schema).parquet(path)
