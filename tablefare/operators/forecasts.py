@@ -9,10 +9,11 @@ whose outcome is known, and the outcome comes with it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +86,12 @@ def _assembled(people: DataFrame, features: dict[str, Column]) -> DataFrame:
     return vector.transform(people).drop(*vector.getInputCols())
 
 
+def _fitted(model, features: dict[str, Column]) -> Column:
+    """What a linear ``model`` gives for ``features``, as an expression instead of a function on vectors."""
+    parts = [value.cast("double") * float(w) for value, w in zip(features.values(), model.coefficients, strict=True)]
+    return reduce(add, parts, F.lit(float(model.intercept)))
+
+
 def _rate(days: int) -> Column:
     return c(f"orders_{days}") / F.least(F.greatest("age", F.lit(SETTLED)), F.lit(days))
 
@@ -106,23 +113,19 @@ def predict_churn(daily: DataFrame, day: dt.date | None = None, params: Params =
     people = behaviour_on(daily, [day, *lessons], enough).where(c("idle") <= params.churn_days)
     people = people.withColumn("left", (c("later_orders") == 0).cast("double"))
     expected = c("idle") * _rate(182)
-    people = _assembled(
-        people,
-        {
-            "idle": F.log1p("idle"),
-            "idle_root": F.sqrt("idle"),
-            "age": F.log("age"),
-            "orders": F.log1p("orders"),
-            **{f"orders_{days}": F.log1p(f"orders_{days}") for days in WINDOWS},
-            "missed": expected,
-            "missed_log": F.log1p(expected),
-        },
-    )
+    features = {
+        "idle": F.log1p("idle"),
+        "idle_root": F.sqrt("idle"),
+        "age": F.log("age"),
+        "orders": F.log1p("orders"),
+        **{f"orders_{days}": F.log1p(f"orders_{days}") for days in WINDOWS},
+        "missed": expected,
+        "missed_log": F.log1p(expected),
+    }
     past, now = people.where(c("as_of") < F.lit(day)), people.where(c("as_of") == F.lit(day))
     if past.agg(F.count_distinct("left")).first()[0] == 2:
-        model = LogisticRegression(featuresCol="_features", labelCol="left", probabilityCol="_p", regParam=1e-3)
-        now = model.fit(past).transform(now)
-        probability = vector_to_array("_p")[1]
+        model = LogisticRegression(featuresCol="_features", labelCol="left", regParam=1e-3)
+        probability = 1 / (1 + F.exp(-_fitted(model.fit(_assembled(past, features)), features)))
     else:
         probability = (c("idle") + 1) / (enough + 1)
     known = F.lit(day + dt.timedelta(enough) <= last)
@@ -169,14 +172,13 @@ def forecast_customer_value(daily: DataFrame, horizon: int = 180, day: dt.date |
         "new": 1 / F.greatest("age", F.lit(SETTLED)),
         "silent": F.when(c("idle") >= WINDOWS[0], _rate(182)).otherwise(0),
     }
-    now = _assembled(behaviour_on(daily, [day], horizon), paces)
+    now = behaviour_on(daily, [day], horizon)
     expected, net = c("recent_orders").cast("double"), c("recent_net").cast("double")
     if taught > 0:
         past = behaviour_on(daily, [day - dt.timedelta(taught)], taught)
         past = _assembled(past.withColumn("pace", c("later_orders") / taught), paces)
-        model = LinearRegression(featuresCol="_features", labelCol="pace", predictionCol="_pace", regParam=1e-6)
-        now = model.fit(past).transform(now)
-        expected = F.greatest(c("_pace") * horizon, F.lit(0.0))
+        model = LinearRegression(featuresCol="_features", labelCol="pace", regParam=1e-6)
+        expected = F.greatest(_fitted(model.fit(past), paces) * horizon, F.lit(0.0))
         net = expected * _order_value(now)
     known = F.lit(day + dt.timedelta(horizon) <= last)
     return now.select(

@@ -146,10 +146,15 @@ def customer_clusters(latest: DataFrame, customers: DataFrame, clusters: int = 4
     kinds = vector.transform(kinds.select("*", *scaled)).checkpoint()
     clusters = min(clusters, kinds.select("_features").distinct().count())
     if clusters > 1:
-        means = KMeans(k=clusters, featuresCol="_features", predictionCol="_group", weightCol="_customers",
-                       maxIter=200, tol=1e-6)
+        means = KMeans(k=clusters, featuresCol="_features", weightCol="_customers", maxIter=200, tol=1e-6)
         tried = [means.setSeed(seed).fit(kinds) for seed in range(STARTS)]
-        grouped = min(tried, key=lambda model: model.summary.trainingCost).transform(kinds)
+        centres = min(tried, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+        def distance(centre) -> Column:
+            return sum((F.pow(c(f"_{name}") - float(x), 2) for name, x in zip(known, centre, strict=True)), F.lit(0.0))
+
+        nearest = F.array_min(F.array(*[F.struct(distance(x), F.lit(k).alias("k")) for k, x in enumerate(centres)]))
+        grouped = kinds.withColumn("_group", nearest["k"])
     else:
         grouped = kinds.withColumn("_group", F.lit(0))
     grouped = people.join(grouped.select(*known, "_group"), known).checkpoint()
