@@ -78,8 +78,10 @@ CALENDAR_FIELDS = [
     Field("is_holiday", "boolean", False),
     Field("holiday_name"),
 ]
-#: The calendar as published has the day first and the year after the month.
-PUBLISHED_CALENDAR = (0, 4, 3, 2, 1, 5, 6, 7)
+#: Column order of the calendar as published.
+PUBLISHED_CALENDAR = [
+    "date_key", "day_of_week", "week", "month", "year", "is_weekend", "is_holiday", "holiday_name",
+]
 
 # Raw exports: text columns, bound by name.
 RAW_ORDER_ITEMS = all_strings([f.name for f in ORDER_ITEM_FIELDS])
@@ -94,7 +96,7 @@ RAW_SCHEMAS = {
 # Silver.
 SILVER_ORDER_ITEMS = typed([*ORDER_ITEM_FIELDS, Field("order_date", "date")])
 SILVER_ITEM_OPTIONS = typed(ITEM_OPTION_FIELDS)
-SILVER_DATE_DIM = typed([CALENDAR_FIELDS[i] for i in PUBLISHED_CALENDAR])
+SILVER_DATE_DIM = typed(sorted(CALENDAR_FIELDS, key=lambda f: PUBLISHED_CALENDAR.index(f.name)))
 REJECT_REASON = "_reject_reason"
 
 # Gold, as published (money as double, partition column last).
