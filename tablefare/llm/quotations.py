@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from tablefare.llm.storage import stored
 
 QUOTE_SIGNS = r"^\s*((?:>\s?)+)"
-#: A line that announces a quotation.
-ANNOUNCEMENT = r"(?i)^\s*(on|am|le|el)\b.{0,200}\b(wrote|schrieb|écrit|escribió)\b.{0,80}:\s*$"
+_BREAK = r"(?:\r\n|\r|\n)"
+#: A line that announces a quotation, which follows after two empty lines at most.
+ANNOUNCEMENT = (
+    r"(?i)(?:^|(?<=[\r\n]))[ \t]*(?:on|am|le|el)\b[^\r\n]{0,200}\b(?:wrote|schrieb|écrit|escribió)\b[^\r\n]{0,80}:"
+    rf"[ \t]*{_BREAK}(?=(?:[ \t]*{_BREAK}){{0,2}}[ \t]*>)"
+)
 
 
 def quoted_lines(text: Column) -> Column:
     """The lines of ``text`` as structs: level (number of quote signs), line and passage.
 
+    Lines that announce a quotation are left out.
     ``passage`` is the hash of the line's letters and digits in lower case, null if it has none.
     """
 
@@ -38,7 +43,7 @@ def quoted_lines(text: Column) -> Column:
             F.length(words).alias("size"),
         )
 
-    return F.transform(F.split(text, r"\r\n|\r|\n"), line)
+    return F.transform(F.split(F.regexp_replace(text, ANNOUNCEMENT, ""), _BREAK), line)
 
 
 def _traced(lines: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def conversations(messages: DataFrame) -> DataFrame:
         "thread", "message_id", "sent_at", F.explode(quoted_lines(F.col("text"))).alias("part")
     )
     lines = lines.select("thread", "message_id", "sent_at", "part.*").where("passage is not null")
-    lines = lines.where((F.col("level") > 0) | ~F.col("line").rlike(ANNOUNCEMENT)).select(
+    lines = lines.select(
         F.xxhash64("thread", "passage").alias("passage"),
         "message_id",
         "sent_at",
@@ -127,10 +132,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     replies = replies.checkpoint()
     tops = _climbed(replies.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth")))
 
-    own = F.filter(
-        quoted_lines(F.col("text")),
-        lambda x: (x["level"] == 0) & ~x["line"].rlike(ANNOUNCEMENT),
-    )
+    own = F.filter(quoted_lines(F.col("text")), lambda x: x["level"] == 0)
     said = F.array_join(F.transform(own, lambda x: x["line"]), "\n")
     return (
         messages.join(replies, "message_id", "left")

@@ -115,6 +115,7 @@ def test_quotations_rebuild_conversations(spark):
         (1, "g", 7, None),
         (1, None, 8, "> See you.\nNo id."),
         (None, "h", 9, ""),
+        (1, "i", 10, "On this the committee wrote two pages:\nall in vain.\nOn Friday Bo wrote:\n\n> See you.\nYes"),
     ]
     table = spark.createDataFrame(mails, "thread long, message_id string, sent_at long, text string")
     rows = quotations.conversations(table).collect()
@@ -122,9 +123,11 @@ def test_quotations_rebuild_conversations(spark):
     assert len(rows) == len(mails)
     assert found["b"] == ("a", "a", 1) and found["c"] == ("a", "b", 2) and found["d"] == ("a", "a", 1)
     assert all(found[k] == (k, None, 0) for k in "aefgh")
-    assert {r.message_id: r.text for r in rows}["b"] == "Yes, at noon."
+    texts = {r.message_id: r.text for r in rows}
+    assert texts["b"] == "Yes, at noon."
+    assert texts["i"].split() == "On this the committee wrote two pages: all in vain. Yes".split()
     order = [r.message_id for r in rows if r.conversation_id == "a"]
-    assert order == ["a", "b", "c", "d"]
+    assert order == ["a", "b", "c", "d", "i"]
     assert quotations.conversations(table.where("false")).count() == 0
 
 
