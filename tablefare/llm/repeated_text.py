@@ -144,28 +144,63 @@ def _spell_out(length: int):
                                 )
                             )
                 if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=_SPELLED)
+                    yield from _met_early(pd.DataFrame(rows, columns=_SPELLED))
                     rows = []
-            yield pd.DataFrame(rows, columns=_SPELLED)
+            if rows:
+                yield from _met_early(pd.DataFrame(rows, columns=_SPELLED))
 
     return spell
 
 
+#: A row without names is a place (``first``) whose string is known to stand elsewhere too.
 _SPELLED = ["bucket", "key", "first", "alone", "offsets", "names"]
 
 
-def _meet(group: pd.DataFrame) -> pd.DataFrame:
-    """The positions of runs that occur once whose string stands elsewhere too, as runs."""
-    names = np.frombuffer(b"".join(group["names"]), "<u8")
+def _met_early(spelled: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Settles the strings that stand in ``spelled`` several times.
+
+    Only the first place of each goes on to meet those of other tasks, so that a string
+    that very many texts share does not fill the task where its places meet.
+    """
+    names = np.frombuffer(b"".join(spelled["names"]), "<u8")
+    twice, again = _repeated(names)
+    yield _selected(spelled, names, ~twice)
+    yield _selected(spelled, names, twice & ~again).assign(alone=False)
+    known = _places(spelled, twice)
+    yield pd.DataFrame(
+        {"bucket": known["key"], "key": known["key"], "first": known["at"], "alone": True, "offsets": b"", "names": b""}
+    )
+
+
+def _repeated(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which names occur more than once, and which of them occurred before."""
     order = np.argsort(names, kind="stable")
     same = names[order][1:] == names[order][:-1]
-    twice = np.zeros(len(names), bool)
+    twice, again = np.zeros(len(names), bool), np.zeros(len(names), bool)
     twice[order] = np.r_[same, False] | np.r_[False, same]
-    sizes = group["offsets"].str.len().to_numpy()
-    twice &= np.repeat(group["alone"].to_numpy(), sizes)
-    at = np.repeat(group["first"].to_numpy(), sizes)[twice]
-    at = at + np.frombuffer(b"".join(group["offsets"]), np.uint8)[twice]
-    key = np.repeat(group["key"].to_numpy(), sizes)[twice]
+    again[order[1:]] = same
+    return twice, again
+
+
+def _selected(spelled: pd.DataFrame, names: np.ndarray, chosen: np.ndarray) -> pd.DataFrame:
+    """The rows of ``spelled`` with only the ``chosen`` positions."""
+    row = np.repeat(np.arange(len(spelled)), spelled["offsets"].str.len())[chosen]
+    offsets = np.frombuffer(b"".join(spelled["offsets"]), np.uint8)[chosen]
+    names = names[chosen]
+    some, begin = np.unique(row, return_index=True)
+    spans = [slice(a, b) for a, b in zip(begin, np.r_[begin[1:], len(row)], strict=True)] if len(row) else []
+    return spelled.iloc[some].assign(
+        offsets=[offsets[s].tobytes() for s in spans], names=[names[s].tobytes() for s in spans]
+    )
+
+
+def _places(spelled: pd.DataFrame, chosen: np.ndarray) -> pd.DataFrame:
+    """The ``chosen`` positions of runs that occur once, as runs."""
+    sizes = spelled["offsets"].str.len().to_numpy()
+    chosen = chosen & np.repeat(spelled["alone"].to_numpy(bool), sizes)
+    at = np.repeat(spelled["first"].to_numpy(), sizes)[chosen]
+    at = at + np.frombuffer(b"".join(spelled["offsets"]), np.uint8)[chosen]
+    key = np.repeat(spelled["key"].to_numpy(), sizes)[chosen]
     if not len(at):
         return pd.DataFrame({"key": key, "at": at})
     start = np.r_[True, (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)]
@@ -175,6 +210,17 @@ def _meet(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _meet(group: pd.DataFrame) -> pd.DataFrame:
+    """The positions of runs that occur once whose string stands elsewhere too, as runs."""
+    settled = group["names"].str.len() == 0
+    known = group.loc[settled, ["key", "first"]].set_axis(["key", "at"], axis=1)
+    group = group[~settled]
+    if group.empty:
+        return known
+    twice, _ = _repeated(np.frombuffer(b"".join(group["names"]), "<u8"))
+    return pd.concat([known, _places(group, twice)])
+
+
 def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
     """The places in each text of ``keyed`` (key, text) whose string stands elsewhere too, as runs.
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +120,19 @@ def _shingles(text: str) -> Counter:
     return Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1)) if n else Counter()
 
 
+def test_common_strings_settle_where_they_are_found():
+    """However many texts share a string, one place of it leaves the task."""
+    names = [np.array([5, 6, 7 + key], "<u8") for key in range(1000)]
+    rows = [(1, key, 10 * key, True, bytes([0, 1, 2]), names[key].tobytes()) for key in range(1000)]
+    frames = repeated_text._met_early(pd.DataFrame(rows, columns=repeated_text._SPELLED))
+    alone, shared, known = frames
+    assert [len(x) for x in alone["names"]] == [8] * 1000 and alone["alone"].all()
+    assert shared["names"].tolist() == [names[0][:2].tobytes()] and not shared["alone"].any()
+    assert sorted(known["first"]) == [10 * key * repeated_text.RUN + 1 for key in range(1000)]
+    met = repeated_text._meet(pd.concat([alone, shared, known]))
+    assert sorted(met["at"]) == sorted(known["first"])
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     named = {k: _shingles(t) for k, t in texts if k is not None and t}
     group = {k: k for k, _ in texts if k is not None}
