@@ -80,6 +80,21 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch):
     assert hard_negatives(table, F.lit(None).cast("boolean")).count() == 0
 
 
+def test_cells_dealt_to_many_tasks_miss_no_row(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=6) + 1).tolist(), int(rng.integers(3))) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for name, size in {"TREE": 10, "TREES": 2, "ROWS": 100}.items():
+        monkeypatch.setattr(mining, name, size)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, False)  # small tasks would be merged into one
+    try:
+        found = {tuple(r) for r in hard_negatives(table, F.col("vec_id") % 5 == 0).collect()}
+    finally:
+        spark.conf.unset(merge)
+    assert found == _plain(rows, lambda i: i % 5 == 0)
+
+
 def test_only_rows_within_reach_are_scored():
     # Anchors in two tight groups: the second of each takes its bounds from the first.
     rng = np.random.default_rng(3)
