@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -163,3 +164,42 @@ def test_direct_snapshot_equals_dense_slice(spark, data_dir):
     c = scoring.customer_snapshot_as_of(w.fact_order, earlier).select(cols)
     d = dense.where(F.col("snapshot_date") == earlier).select(cols)
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
+
+
+def test_cuts_are_exact_in_large_and_mixed_groups(spark):
+    from tablefare.operators.ranking import cut_values
+
+    rng = random.Random(5)
+    values = {day: [round(rng.choice([-1, 1, 1]) * rng.random() ** 4 * 9000, 2) for _ in range(n)]
+              for day, n in {1: 1, 2: 2, 3: 700, 4: 3000}.items()}
+    values[5] = [7.5] * 40 + [0.0] * 60
+    rows = [(day, D(str(v))) for day, of in values.items() for v in of]
+    df = spark.createDataFrame(rows, "day int, clv decimal(12,2)")
+    found = cut_values(df, ["day"], {"clv": (F.col("clv"), True), "low": (F.col("clv"), False)},
+                       {"high": (1, 5), "medium": (4, 5)})
+    got = {r["day"]: (r["clv_high"], r["clv_medium"], r["low_high"], r["low_medium"]) for r in found.collect()}
+    for day, of in values.items():
+        down = sorted((round(v * 100) for v in of), reverse=True)
+        up = sorted((-round(v * 100) for v in of), reverse=True)
+        n = len(of) - 1
+        assert got[day] == (down[n // 5], down[n * 4 // 5], up[n // 5], up[n * 4 // 5]), day
+
+
+def test_daily_snapshot_shuffles_no_daily_rows(spark):
+    # One customer with two orders ten years apart: thousands of days, a handful of spans.
+    orders = spark.createDataFrame(
+        [("o1", "u", D("5"), dt.date(2010, 1, 1)), ("o2", "u", D("7"), dt.date(2020, 1, 1))],
+        "order_id string, user_id string, net_revenue decimal(10,2), order_date date",
+    )
+    metrics = timeseries.customer_metrics(timeseries.dense_activity(orders))
+    assert metrics.count() == 3653
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_orders_are_derived_once(spark, data_dir):
+    from tablefare.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, str(data_dir / "sf0.001"))
+    for frame in (w.fact_order, w.latest_metrics, w.dim_customer, w.loyalty_impact, w.sales_trends):
+        assert not any("order_items.parquet" in file for file in frame.inputFiles())
