@@ -203,3 +203,21 @@ def test_orders_are_derived_once(spark, data_dir):
     w = Warehouse(spark, str(data_dir / "sf0.001"))
     for frame in (w.fact_order, w.latest_metrics, w.dim_customer, w.loyalty_impact, w.sales_trends):
         assert not any("order_items.parquet" in file for file in frame.inputFiles())
+
+
+def test_weeks_of_the_snapshot_are_stored_without_shuffling_days(spark, tmp_path):
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=n) for n in (0, 1, 7, 40, 400)]
+    orders = spark.createDataFrame(
+        [(f"u{i % 3}", day, D(10 + i)) for i, day in enumerate(days)],
+        "user_id string, order_date date, net_revenue decimal(38,2)",
+    )
+    want = scoring.build_fact_customer_daily_exact(orders)
+    by_week = scoring.customer_daily_by_week(orders)
+    assert by_week.exceptAll(want).isEmpty() and want.exceptAll(by_week).isEmpty()
+    spans = timeseries.customer_spans(timeseries.dense_activity(orders))
+    moved = timeseries.gather_by_week(spans)
+    assert moved.where(F.datediff("_until", "_from") > 6).isEmpty()
+    assert moved.count() < want.count() / 4
+    # The first day of a span alone holds what was ordered on it.
+    metrics = timeseries.daily_metrics(moved)
+    assert metrics.agg(F.sum("daily_order_count")).first()[0] == len(days)
