@@ -221,3 +221,24 @@ def test_weeks_of_the_snapshot_are_stored_without_shuffling_days(spark, tmp_path
     # The first day of a span alone holds what was ordered on it.
     metrics = timeseries.daily_metrics(moved)
     assert metrics.agg(F.sum("daily_order_count")).first()[0] == len(days)
+
+
+def test_lines_meet_their_options_and_orders_in_one_shuffle(spark):
+    day = dt.date(2023, 1, 1)
+    items = _items(spark, [
+        ("o1", "l1", "u1", "r1", day, True, "10.00", 2),
+        ("o1", "l2", "u1", "r1", day, False, "5.00", 1),
+        ("o2", "l3", "u1", "r1", day, False, "8.00", 1),
+    ])
+    options = spark.createDataFrame([
+        ("o1", "l1", "Extras", "Cheese", D("1.50"), 2),
+        ("o1", "l1", "Promo", "Coupon", D("-4.00"), 1),
+        ("o2", "l1", "Promo", "Other order", D("-1.00"), 1),
+        ("o9", "orphan", "Promo", "Lost", D("-1.00"), 1),
+    ], SILVER_ITEM_OPTIONS)
+    lines = model.price_lines_by_order(items, options)
+    want = model.price_order_lines(items, options)
+    assert [f.dataType for f in lines.schema] == [f.dataType for f in want.schema]
+    assert sorted(lines.collect()) == sorted(want.collect())
+    plan = model.build_fact_order(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
