@@ -49,6 +49,13 @@ def test_churn_is_foreseen_from_missed_orders(history):
     assert all(0 <= r.churn_probability <= 1 and 0 <= r.days_since_last_order <= 45 for r in rows)
 
 
+def test_customers_are_described_once_for_all_passes(history, capsys):
+    day = START + dt.timedelta(250)
+    forecasts.predict_churn(forecasts.daily_orders(history), day).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Exchange" not in plan
+
+
 def test_value_beats_repeating_the_past(history):
     day = START + dt.timedelta(300)
     rows = forecasts.forecast_customer_value(forecasts.daily_orders(history), 60, day).collect()
